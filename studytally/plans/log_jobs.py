@@ -390,3 +390,5 @@ SELECT user_id, ts, CAST(ts AS DATE) AS day, CAST(hour(ts) AS INTEGER) AS hour,
   ts = CAST(CAST(ts AS DATE) AS TIMESTAMP) AS unknown_time
 FROM log_entries WHERE ts IS NOT NULL
 """
+LIVE_HOURLY_COUNTS_SQL = f"SELECT user_id, hour, activity, entries, minutes FROM ({_PROFILE.format(key='user_id,')})"
+LIVE_ACTIVITY_HIERARCHY_SQL = f"SELECT user_id, level, activity, tag, minutes FROM ({TIME_HIERARCHY_SQL})"
