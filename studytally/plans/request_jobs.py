@@ -7,10 +7,12 @@ uses its own learner, report date and filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studytally.operators.ranking import newest_first as _newest_first
 from studytally.plans import requests as rq
 from studytally.sources.tables import read_log, read_table
+from studytally.sources.workspace import run_folder
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -81,6 +83,31 @@ def request_time_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rq.request_time_points(*_inputs(spark, tables_dir))
 
 
+def request_page(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every report of the page for each saved request, in one job sharing the kept rows.
+
+    Each request's kept rows are written once under ``out_dir`` (cutting the
+    lineage of the join and filters); every report is computed from them and
+    written as its own table there.  Returns the page's manifest: per request
+    and report, the number of rows written.
+    """
+    out = out_dir or run_folder(spark, "request_page")
+    requests, log = _inputs(spark, tables_dir)
+    rq.kept_rows(requests, log).write.mode("overwrite").parquet(f"{out}/kept_rows")
+    kept = spark.read.parquet(f"{out}/kept_rows")
+    manifest = None
+    for name, report in rq.page_reports(requests, kept).items():
+        report.write.mode("overwrite").parquet(f"{out}/{name}")
+        counts = (
+            spark.read.parquet(f"{out}/{name}")
+            .groupBy("request_id")
+            .agg(F.count("*").alias("rows"))
+            .select("request_id", F.lit(name).alias("report"), "rows")
+        )
+        manifest = counts if manifest is None else manifest.unionByName(counts)
+    return manifest
+
+
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the jobs above return.
 

@@ -32,26 +32,29 @@ REQUEST = ("request_id",)
 REQUEST_AS_OF = ("request_id", "as_of")
 
 
-def request_scopes(requests: DataFrame, log: DataFrame) -> DataFrame:
+def last_days(log: DataFrame) -> DataFrame:
+    """Date of each learner's largest non-null timestamp."""
+    return log.groupBy("user_id").agg(F.max(F.to_date("ts")).alias("last_day"))
+
+
+def request_scopes(requests: DataFrame, last: DataFrame) -> DataFrame:
     """One row per request with its resolved filter settings.
 
-    ``applied`` says whether the guarded date range takes effect: the range
-    must span more than one date and its end (midnight after ``date_max``)
-    must not pass the learner's last timestamp.  Null lists become empty.
+    ``last`` gives each learner's ``last_day``.  ``applied`` says whether the
+    guarded date range takes effect: the range must span more than one date
+    and its end, midnight after ``date_max``, must not pass the learner's last
+    timestamp -- which holds exactly when ``date_max + 1`` is at most the date
+    of that timestamp.  Null lists become empty.
     """
-    last = log.groupBy("user_id").agg(F.max("ts").alias("last_ts"))
-    hi = midnight(F.date_add("date_max", 1))
     empty = F.array().cast("array<string>")
+    reaches = F.coalesce(F.date_add("date_max", 1) <= F.col("last_day"), F.lit(False))
     return requests.join(last, "user_id", "left").select(
         "request_id",
         "user_id",
         "as_of",
         "date_min",
         "date_max",
-        "last_ts",
-        ((F.col("date_min") != F.col("date_max")) & F.coalesce(hi <= F.col("last_ts"), F.lit(False))).alias(
-            "applied"
-        ),
+        ((F.col("date_min") != F.col("date_max")) & reaches).alias("applied"),
         *[
             F.coalesce(F.col(c), empty).alias(c)
             for c in ("include_activities", "include_tags", "exclude_activities", "exclude_tags")
@@ -73,7 +76,7 @@ def _lists_keep() -> Column:
 
 def kept_rows(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Each request's kept log rows: guarded date range, then include and exclude lists."""
-    scopes = request_scopes(requests, log)
+    scopes = request_scopes(requests, last_days(log))
     lo = midnight(F.col("date_min"))
     hi = midnight(F.date_add("date_max", 1))
     in_range = (F.col("ts") >= lo) & (F.col("ts") <= hi)
@@ -83,7 +86,7 @@ def kept_rows(requests: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def compact_log(log: DataFrame) -> DataFrame:
+def compact_log(log: DataFrame, keys=("user_id",)) -> DataFrame:
     """One row per learner, day, hour, known-time flag, activity and tag.
 
     ``entries`` counts rows and ``minutes`` sums minutes (null when all are
@@ -93,7 +96,7 @@ def compact_log(log: DataFrame) -> DataFrame:
     """
     unknown = is_unknown_time("ts")
     cells = log.groupBy(
-        "user_id",
+        *keys,
         F.to_date("ts").alias("day"),
         unknown.alias("unknown"),
         F.when(~unknown, F.hour("ts")).alias("hour"),
@@ -111,8 +114,8 @@ def compact_log(log: DataFrame) -> DataFrame:
 
 def kept_cells(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Each request's kept compacted rows (see :func:`compact_log`)."""
-    scopes = request_scopes(requests, log)
     cells = compact_log(log)
+    scopes = request_scopes(requests, cells.groupBy("user_id").agg(F.max("day").alias("last_day")))
     lo_ok = F.col("day") >= F.col("date_min")
     hi_ok = (F.col("day") <= F.col("date_max")) | (
         (F.col("day") == F.date_add("date_max", 1)) & F.col("unknown")
@@ -125,15 +128,21 @@ def kept_cells(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 def filtered_listing(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Kept rows of each request, numbered newest first (null timestamps last)."""
-    rows = kept_rows(requests, log).drop("as_of")
+    return listing_of_rows(kept_rows(requests, log))
+
+
+def listing_of_rows(rows: DataFrame) -> DataFrame:
+    """Kept raw rows numbered newest first within each request."""
+    rows = rows.drop("as_of")
     numbered = number_newest_first(rows, REQUEST)
     return numbered.select("request_id", "user_id", "position", "ts", "activity", "minutes", "tag", "comment")
 
 
 def filter_status(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Whether each request's date range took effect and how many rows it keeps."""
+    last = log.groupBy("user_id").agg(F.max("ts").alias("last_ts"), F.max(F.to_date("ts")).alias("last_day"))
     kept = kept_cells(requests, log).groupBy("request_id").agg(F.sum("entries").alias("_kept"))
-    scopes = request_scopes(requests, log)
+    scopes = request_scopes(requests, last).join(last.select("user_id", "last_ts"), "user_id", "left")
     return scopes.join(kept, "request_id", "left").select(
         "request_id",
         "user_id",
@@ -146,7 +155,11 @@ def filter_status(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 def request_summary(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Entries, total minutes and the three daily averages of each request's kept rows."""
-    cells = kept_cells(requests, log)
+    return summary_of_cells(kept_cells(requests, log), requests)
+
+
+def summary_of_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """Request summaries from kept compacted rows; requests keeping nothing get zeros."""
     (w_back, w_div), (m_back, m_div) = PAGE_WINDOWS
 
     def window_sum(back: int) -> Column:
@@ -179,7 +192,11 @@ def request_summary(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 def request_daily_trend(requests: DataFrame, log: DataFrame, horizon: int = 365, n: int = 7) -> DataFrame:
     """Dense daily minutes of each request's kept rows with an ``n``-day rolling mean."""
-    cells = kept_cells(requests, log)
+    return daily_trend_of_cells(kept_cells(requests, log), horizon, n)
+
+
+def daily_trend_of_cells(cells: DataFrame, horizon: int = 365, n: int = 7) -> DataFrame:
+    """Per-request dense daily series with a rolling mean, from kept compacted rows."""
     days = daily.daily_totals(cells, REQUEST_AS_OF)
     dense = daily.dense_days(days, F.col("as_of"), horizon, REQUEST_AS_OF)
     return daily.rolling_average(dense, n, REQUEST).select("request_id", "day", "minutes", "rolling_avg")
@@ -187,7 +204,12 @@ def request_daily_trend(requests: DataFrame, log: DataFrame, horizon: int = 365,
 
 def request_hour_profile(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Entries, minutes and hours per hour of day and activity of each request's known-time rows."""
-    cells = kept_cells(requests, log).filter(
+    return hour_profile_of_cells(kept_cells(requests, log))
+
+
+def hour_profile_of_cells(cells: DataFrame) -> DataFrame:
+    """Per-request hour profile from kept compacted rows."""
+    cells = cells.filter(
         F.col("day").isNotNull() & ~F.col("unknown") & F.col("activity").isNotNull()
     )
     return (
@@ -199,7 +221,12 @@ def request_hour_profile(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 def request_hierarchy(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Total, activity and tag minutes with shares; a request keeping nothing has a 0 total."""
-    cells = drop_special(kept_cells(requests, log))
+    return hierarchy_of_cells(kept_cells(requests, log), requests)
+
+
+def hierarchy_of_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per-request hierarchy with shares from kept compacted rows."""
+    cells = drop_special(cells)
     leaves = cells.groupBy("request_id", "activity", "tag").agg(
         F.coalesce(F.sum("minutes"), F.lit(0)).alias("minutes")
     )
@@ -217,28 +244,45 @@ def request_hierarchy(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 def request_bucket_reports(requests: DataFrame, log: DataFrame) -> DataFrame:
     """The three bucket charts of each request's kept rows, with its own report date."""
-    cells = kept_cells(requests, log)
+    return bucket_reports_of_cells(kept_cells(requests, log))
+
+
+def bucket_reports_of_cells(cells: DataFrame) -> DataFrame:
+    """Per-request bucket charts from kept compacted rows."""
     out = buckets.bucket_reports(cells, F.col("as_of"), keys=REQUEST_AS_OF)
     return out.select("request_id", "period", "start_date", "activity", "minutes", "hours")
 
 
 def request_cumulative_reports(requests: DataFrame, log: DataFrame) -> DataFrame:
     """The three cumulative charts of each request's kept rows, with its own report date."""
-    cells = kept_cells(requests, log)
+    return cumulative_reports_of_cells(kept_cells(requests, log))
+
+
+def cumulative_reports_of_cells(cells: DataFrame) -> DataFrame:
+    """Per-request cumulative charts from kept compacted rows."""
     out = cumulative.cumulative_reports(cells, F.col("as_of"), keys=REQUEST_AS_OF)
     return out.select("request_id", "n", "day", "activity", "minutes", "cum_minutes")
 
 
 def request_heatmap(requests: DataFrame, log: DataFrame, lo: float = 0, hi: float = 200) -> DataFrame:
     """Calendar cells with intensity for each day the request's kept rows cover."""
-    days = daily.daily_totals(kept_cells(requests, log), REQUEST)
+    return heatmap_of_cells(kept_cells(requests, log), lo, hi)
+
+
+def heatmap_of_cells(cells: DataFrame, lo: float = 0, hi: float = 200) -> DataFrame:
+    """Per-request heatmap cells from kept compacted rows."""
+    days = daily.daily_totals(cells, REQUEST)
     cells = calendar.calendar_cells(days, lo, hi, REQUEST)
     return cells.select("request_id", "day", "minutes", "week", "weekday", "intensity")
 
 
 def request_time_points(requests: DataFrame, log: DataFrame) -> DataFrame:
     """One time-of-day point per kept entry with a known time."""
-    rows = kept_rows(requests, log)
+    return time_points_of_rows(kept_rows(requests, log))
+
+
+def time_points_of_rows(rows: DataFrame) -> DataFrame:
+    """Time-of-day points of kept raw rows."""
     known = rows.filter(F.col("ts").isNotNull() & ~is_unknown_time("ts"))
     return known.select(
         "request_id",
@@ -264,7 +308,29 @@ __all__ = [
     "request_heatmap",
     "request_hierarchy",
     "request_hour_profile",
+    "last_days",
     "request_scopes",
     "request_summary",
     "request_time_points",
 ]
+
+
+def page_reports(requests: DataFrame, kept: DataFrame) -> dict[str, DataFrame]:
+    """Every report of the page for each request, from its kept raw rows.
+
+    ``kept`` should be materialised (written and read back) by the caller:
+    the listing and time points read it directly, and the compacted rows
+    behind every aggregate report are built from it once.
+    """
+    cells = compact_log(kept, ("request_id", "user_id", "as_of"))
+    return {
+        "listing": listing_of_rows(kept),
+        "summary": summary_of_cells(cells, requests),
+        "daily_trend": daily_trend_of_cells(cells),
+        "hour_profile": hour_profile_of_cells(cells),
+        "hierarchy": hierarchy_of_cells(cells, requests),
+        "bucket_reports": bucket_reports_of_cells(cells),
+        "cumulative_reports": cumulative_reports_of_cells(cells),
+        "heatmap": heatmap_of_cells(cells),
+        "time_points": time_points_of_rows(kept),
+    }
