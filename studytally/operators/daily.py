@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytally.functions.timeparts import as_date, day_of
-from studytally.operators._common import Keys, day_range, join_on_keys, summed
+from studytally.operators._common import Keys, day_range, join_on_keys, spread, summed
 from studytally.schema import LEARNER
 
 
@@ -49,11 +49,11 @@ def dense_days(daily: DataFrame, as_of, horizon: int, keys: Keys = LEARNER) -> D
     """
     end = as_date(as_of)
     start = F.date_sub(end, horizon - 1)
-    first = daily.groupBy(*keys).agg(F.min("day").alias("_first"))
+    first = spread(daily.groupBy(*keys).agg(F.min("day").alias("_first")), keys)
     spine = first.select(
         *keys, F.explode(day_range(F.greatest(F.col("_first"), start), end)).alias("day")
     )
-    window_days = daily.filter((F.col("day") >= start) & (F.col("day") <= end))
+    window_days = spread(daily.filter((F.col("day") >= start) & (F.col("day") <= end)), keys)
     return (
         spine.join(window_days, [*keys, "day"], "left")
         .select(*keys, "day", F.coalesce(F.col("minutes"), F.lit(0)).cast("bigint").alias("minutes"))
@@ -87,19 +87,14 @@ def last_n_days(series: DataFrame, as_of, sizes: Sequence[int] = (7, 31, 365), k
     """Tails of a dense series ending at ``as_of``: its last ``n`` rows per key.
 
     The series has one row per day through ``as_of``, so its last ``n`` rows
-    are the days after ``as_of - n``; the mean is not recomputed.
+    are the days after ``as_of - n``; the mean is not recomputed.  Each row is
+    repeated once per tail that holds it, in one pass over the series.
     """
     end = as_date(as_of)
-    parts = [
-        series.filter(F.col("day") > F.date_sub(end, n)).select(
-            *keys, F.lit(n).cast("int").alias("n"), "day", "minutes", "rolling_avg"
-        )
-        for n in sizes
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tails = F.filter(F.array(*[F.lit(n) for n in sizes]), lambda n: F.col("day") > F.date_sub(end, n))
+    return series.select(
+        *keys, F.explode(tails).alias("n"), "day", "minutes", "rolling_avg"
+    )
 
 
 def pad_year(daily: DataFrame, keys: Keys = LEARNER, days: int = 365) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from studytally.functions.labels import clock_label, to_hours
 from studytally.functions.timeparts import after_cutoff, is_unknown_time, midnight, minute_of_day
 from studytally.operators import buckets, calendar, cumulative, daily, hierarchy
+from studytally.operators._common import day_range
 from studytally.operators.filters import drop_special
 from studytally.operators.ranking import number_newest_first
 from studytally.operators.summary import PAGE_WINDOWS, per_day
@@ -74,13 +75,44 @@ def _lists_keep() -> Column:
     return include & ~_listed("exclude_activities", "activity") & ~_listed("exclude_tags", "tag")
 
 
+# Join key standing for "every date" (a date no entry carries): requests
+# without a date range use it, and every row carries it besides its own date.
+_ALL_DAYS = "0001-01-01"
+
+
+def _join_in_scope(scopes: DataFrame, table: DataFrame, day: str) -> DataFrame:
+    """Pair each request with its learner's rows that can pass the date step.
+
+    A request whose date range applies carries one join key per date from
+    ``date_min`` to ``date_max + 1``; a request without a range carries one
+    key meaning "every date".  Each row of ``table`` carries its own date and
+    that same every-date key.  One equi-join on (learner, key) then forms only
+    pairs that can pass, spreads a large learner's pairs over its dates, and
+    reads and shuffles ``table`` once.  The caller still applies the exact
+    bounds.
+    """
+    everything = F.array(F.lit(_ALL_DAYS).cast("date"))
+    request_keys = F.when(
+        F.col("applied"), day_range(F.col("date_min"), F.date_add("date_max", 1))
+    ).otherwise(everything)
+    row_keys = F.array(F.col(day), F.lit(_ALL_DAYS).cast("date"))
+    # The request side is spread round-robin: whichever side the runtime plan
+    # broadcasts, the join's output is then produced by many tasks, even when
+    # the request table is a single file or one learner has many requests.
+    n = int(scopes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = scopes.withColumn("_jk", F.explode(request_keys)).repartition(n)
+    right = table.withColumn("_jk", F.explode(row_keys))
+    return left.join(right, ["user_id", "_jk"]).drop("_jk")
+
+
 def kept_rows(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Each request's kept log rows: guarded date range, then include and exclude lists."""
     scopes = request_scopes(requests, last_days(log))
     lo = midnight(F.col("date_min"))
     hi = midnight(F.date_add("date_max", 1))
     in_range = (F.col("ts") >= lo) & (F.col("ts") <= hi)
-    joined = scopes.join(log.drop("logged_at"), "user_id")
+    rows = log.drop("logged_at").withColumn("_day", F.to_date("ts"))
+    joined = _join_in_scope(scopes, rows, "_day")
     return joined.filter((~F.col("applied") | in_range) & _lists_keep()).select(
         "request_id", "user_id", "as_of", "ts", "activity", "minutes", "tag", "comment"
     )
@@ -120,7 +152,7 @@ def kept_cells(requests: DataFrame, log: DataFrame) -> DataFrame:
     hi_ok = (F.col("day") <= F.col("date_max")) | (
         (F.col("day") == F.date_add("date_max", 1)) & F.col("unknown")
     )
-    joined = scopes.join(cells, "user_id")
+    joined = _join_in_scope(scopes, cells, "day")
     return joined.filter((~F.col("applied") | (lo_ok & hi_ok)) & _lists_keep()).select(
         "request_id", "user_id", "as_of", "ts", "day", "unknown", "hour", "activity", "tag", "entries", "minutes"
     )
@@ -170,15 +202,17 @@ def summary_of_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
         F.sum("minutes").alias("_total"),
         window_sum(w_back).alias("_w"),
         window_sum(m_back).alias("_m"),
-        # Earliest kept entry: its day, and 0 when it is exactly midnight.
-        F.min(F.when(F.col("day").isNotNull(), F.struct("day", (~F.col("unknown")).cast("int").alias("k")))).alias(
-            "_first"
-        ),
+        # Earliest kept entry: its day, and whether that day has a midnight
+        # (unknown-time) entry, which is then the earliest.  Plain date
+        # minimums keep the aggregate hash-based.
+        F.min("day").alias("_first_day"),
+        F.min(F.when(F.col("unknown"), F.col("day"))).alias("_first_unknown_day"),
     )
     scopes = requests.select("request_id", "user_id", "as_of")
     j = scopes.join(agg, "request_id", "left")
     total = F.coalesce(F.col("_total"), F.lit(0)).cast("bigint")
-    span = F.datediff("as_of", F.col("_first.day")) + 1 - F.col("_first.k")
+    midnight_first = F.coalesce(F.col("_first_unknown_day") == F.col("_first_day"), F.lit(False))
+    span = F.datediff("as_of", F.col("_first_day")) + F.when(midnight_first, 1).otherwise(0)
     return j.select(
         "request_id",
         "user_id",

@@ -24,7 +24,12 @@ def batch_writer(path: str):
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Latest value columns per key over all batches written by :func:`batch_writer`."""
+    """Latest value columns per key over all batches written by :func:`batch_writer`.
+
+    Within one key a batch holds at most one row, so the row of the largest
+    ``batch_id`` is the current one.
+    """
     log = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    # One max_by per value column keeps fixed-width buffers (a hash aggregate).
+    latest = [F.max_by(v, "batch_id").alias(v) for v in values]
+    return log.groupBy(*keys).agg(*latest)
