@@ -5,6 +5,7 @@ from studytally.functions.labels import (
     clock_label,
     compact_label,
     decimal_label,
+    format_duration,
     spaced_label,
     to_hours,
 )
@@ -17,6 +18,7 @@ from studytally.functions.timeparts import (
     minute_of_day,
     parse_ts,
     after_cutoff,
+    time_parts,
 )
 
 __all__ = [
@@ -27,11 +29,13 @@ __all__ = [
     "compact_label",
     "day_of",
     "decimal_label",
+    "format_duration",
     "hour_of",
     "is_unknown_time",
     "midnight",
     "minute_of_day",
     "parse_ts",
     "spaced_label",
+    "time_parts",
     "to_hours",
 ]

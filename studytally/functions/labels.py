@@ -56,3 +56,14 @@ def clock_label(ts: ColumnOrName) -> Column:
     """Unpadded hour and two-digit minute of a naive timestamp, e.g. ``9:05``."""
     t = _col(ts)
     return F.format_string("%d:%02d", F.hour(t), F.minute(t))
+
+
+_STYLES = {"compact": compact_label, "spaced": spaced_label, "decimal": decimal_label}
+
+
+def format_duration(minutes: ColumnOrName, style: str = "compact") -> Column:
+    """Duration label in one of the styles ``compact`` (1h01), ``spaced`` (1h 01m) or ``decimal`` (1.02 h)."""
+    try:
+        return _STYLES[style](minutes)
+    except KeyError:
+        raise ValueError(f"unknown duration style {style!r}; use one of {sorted(_STYLES)}") from None

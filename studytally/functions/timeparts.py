@@ -88,3 +88,11 @@ def parse_ts(text: ColumnOrName, strict: bool = True) -> Column:
     return F.when(t.isNull(), None).otherwise(
         F.coalesce(parsed, F.raise_error(F.concat(F.lit("unparseable timestamp: "), t)).cast("timestamp_ntz"))
     )
+
+
+def time_parts(ts: ColumnOrName) -> Column:
+    """Struct of the calendar ``day``, ``hour`` (0-23) and ``minute_of_day`` (0-1439)."""
+    t = _col(ts)
+    return F.struct(
+        F.to_date(t).alias("day"), F.hour(t).alias("hour"), minute_of_day(t).alias("minute_of_day")
+    )

@@ -78,3 +78,22 @@ def store_posts(posts: DataFrame, log_path: str, quarantine_path: str) -> None:
         spark.createDataFrame([], frame.schema).write.mode("ignore").parquet(path)
         stored = spark.read.schema(frame.schema).parquet(path).select("submission_id")
         frame.join(stored, "submission_id", "left_anti").write.mode("append").parquet(path)
+
+
+def append_entries(log: DataFrame, posts: DataFrame) -> DataFrame:
+    """The log with the posts that pass validation added, normalised; duplicates kept.
+
+    ``logged_at`` of an added row is its ``submitted_at``.  To persist, append
+    only the new rows (see :func:`store_posts`), never rewrite the log.
+    """
+    checked = validate(posts)
+    new = checked.filter(F.col("reject_reason").isNull()).select(
+        "user_id",
+        stored_ts().alias("ts"),
+        "activity",
+        "minutes",
+        stored_tag().alias("tag"),
+        "comment",
+        F.col("submitted_at").alias("logged_at"),
+    )
+    return log.select(*new.columns).unionByName(new)

@@ -194,3 +194,23 @@ def test_keyed_run_equals_separate_runs(spark):
     keyed = {(r.user_id, r.day): r.rolling_avg for r in daily.daily_trend(two, AS_OF).collect()}
     second = {(2, r.day): r.rolling_avg for r in daily.daily_trend(edge_log(spark, 2, {7, 8, 9}), AS_OF, keys=()).collect()}
     assert {k: v for k, v in keyed.items() if k[0] == 2} == second
+
+
+def test_function_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from studytally.functions import format_duration, parse_ts, time_parts
+
+    df = spark.createDataFrame([("2024-03-04 09:05:00.5",), ("2023-02-30",), ("2024-03-04",), ("bad",)], "t string")
+    rows = df.select(parse_ts("t", strict=False).alias("ts")).collect()
+    assert [r.ts is None for r in rows] == [False, True, False, True]
+    parts = df.limit(1).select(time_parts(parse_ts(F.col("t"), strict=False)).alias("p")).first().p
+    assert (parts.hour, parts.minute_of_day) == (9, 545)
+    labels = spark.createDataFrame([(61,)], "m bigint").select(
+        format_duration("m", "compact"), format_duration("m", "spaced"), format_duration("m", "decimal")
+    ).first()
+    assert tuple(labels) == ("1h01", "1h 01m", "1.02 h")
+    with pytest.raises(ValueError):
+        format_duration("m", "roman")
+    with pytest.raises(Exception):
+        df.select(parse_ts("t", strict=True)).collect()

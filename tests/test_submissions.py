@@ -55,3 +55,13 @@ def test_storing_twice_appends_nothing_new(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/log")
     assert stored.count() == 4 and stored.select("submission_id").distinct().count() == 4
     assert spark.read.parquet(f"{scratch}/q").count() == 4
+
+
+def test_append_entries_adds_only_passing_posts(spark):
+    from studytally.schema import LOG_SCHEMA
+
+    log = spark.createDataFrame([(1, NOW, "cards", 5, "none", None, NOW)], LOG_SCHEMA)
+    out = submissions.append_entries(log, _posts(spark))
+    # Post 7 arrives twice and is stored twice: appending keeps duplicates.
+    assert out.count() == 1 + 5
+    assert out.filter("tag IS NULL OR activity IS NULL OR minutes < 1").count() == 0
