@@ -46,17 +46,26 @@ def dense_days(daily: DataFrame, as_of, horizon: int, keys: Keys = LEARNER) -> D
     runs from the later of its first observed day and ``as_of - horizon + 1``
     through ``as_of``; days without rows get 0.  A key whose first day is
     after ``as_of`` gets no rows.  Days after ``as_of`` never count.
+
+    One grouped row per key carries its first day and a map of the days in
+    the horizon (at most ``horizon`` entries); the calendar is exploded from
+    it and filled by lookup, so ``daily`` is read once and never joined back.
     """
     end = as_date(as_of)
     start = F.date_sub(end, horizon - 1)
-    first = spread(daily.groupBy(*keys).agg(F.min("day").alias("_first")), keys)
-    spine = first.select(
-        *keys, F.explode(day_range(F.greatest(F.col("_first"), start), end)).alias("day")
+    in_horizon = (F.col("day") >= start) & (F.col("day") <= end)
+    per_key = daily.groupBy(*keys).agg(
+        F.min("day").alias("_first"),
+        F.map_from_entries(F.collect_list(F.when(in_horizon, F.struct("day", "minutes")))).alias("_m"),
     )
-    window_days = spread(daily.filter((F.col("day") >= start) & (F.col("day") <= end)), keys)
     return (
-        spine.join(window_days, [*keys, "day"], "left")
-        .select(*keys, "day", F.coalesce(F.col("minutes"), F.lit(0)).cast("bigint").alias("minutes"))
+        spread(per_key, keys)
+        .select(*keys, "_m", F.explode(day_range(F.greatest(F.col("_first"), start), end)).alias("day"))
+        .select(
+            *keys,
+            "day",
+            F.coalesce(F.try_element_at("_m", F.col("day")), F.lit(0)).cast("bigint").alias("minutes"),
+        )
     )
 
 

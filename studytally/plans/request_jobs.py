@@ -86,23 +86,24 @@ def request_time_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_page(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every report of the page for each saved request, in one job sharing the kept rows.
 
-    Each request's kept rows are written once under ``out_dir`` (cutting the
-    lineage of the join and filters); every report is computed from them and
-    written as its own table there.  Returns the page's manifest: per request
-    and report, the number of rows written.
+    Each request's kept rows are written once under ``out_dir``, numbered
+    newest first (the page's listing), which cuts the lineage of the join and
+    filters; every other report is computed from that table and written as its
+    own table there.  Returns the page's manifest: per request and report, the
+    number of rows written.
     """
     out = out_dir or run_folder(spark, "request_page")
     requests, log = _inputs(spark, tables_dir)
-    rq.kept_rows(requests, log).write.mode("overwrite").parquet(f"{out}/kept_rows")
-    kept = spark.read.parquet(f"{out}/kept_rows")
-    manifest = None
-    for name, report in rq.page_reports(requests, kept).items():
+    rq.filtered_listing(requests, log).write.mode("overwrite").parquet(f"{out}/listing")
+    listing = spark.read.parquet(f"{out}/listing")
+    tables = {"listing": listing}
+    for name, report in rq.page_reports(requests, listing).items():
         report.write.mode("overwrite").parquet(f"{out}/{name}")
-        counts = (
-            spark.read.parquet(f"{out}/{name}")
-            .groupBy("request_id")
-            .agg(F.count("*").alias("rows"))
-            .select("request_id", F.lit(name).alias("report"), "rows")
+        tables[name] = spark.read.parquet(f"{out}/{name}")
+    manifest = None
+    for name, table in tables.items():
+        counts = table.groupBy("request_id").agg(F.count("*").alias("rows")).select(
+            "request_id", F.lit(name).alias("report"), "rows"
         )
         manifest = counts if manifest is None else manifest.unionByName(counts)
     return manifest

@@ -349,16 +349,16 @@ __all__ = [
 ]
 
 
-def page_reports(requests: DataFrame, kept: DataFrame) -> dict[str, DataFrame]:
-    """Every report of the page for each request, from its kept raw rows.
+def page_reports(requests: DataFrame, listing: DataFrame) -> dict[str, DataFrame]:
+    """Every report of the page except the listing, for each request.
 
-    ``kept`` should be materialised (written and read back) by the caller:
-    the listing and time points read it directly, and the compacted rows
-    behind every aggregate report are built from it once.
+    ``listing`` is the materialised output of :func:`listing_of_rows` (each
+    request's kept rows, numbered): the time points read it directly, and the
+    compacted rows behind every aggregate report are built from it once.
     """
+    kept = listing.join(requests.select("request_id", "as_of"), "request_id")
     cells = compact_log(kept, ("request_id", "user_id", "as_of"))
     return {
-        "listing": listing_of_rows(kept),
         "summary": summary_of_cells(cells, requests),
         "daily_trend": daily_trend_of_cells(cells),
         "hour_profile": hour_profile_of_cells(cells),
