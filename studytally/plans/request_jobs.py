@@ -24,17 +24,17 @@ def newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _newest_first(read_log(spark, tables_dir))
 
 
-def filtered_listing(spark: SparkSession, tables_dir: str, flags_path: str | None = None) -> DataFrame:
+def filtered_listing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each request's kept log rows, newest first.
 
-    The page stops on a request whose filters keep nothing; with
-    ``flags_path`` those requests are flagged in a table written there.
+    The page stops on a request whose filters keep nothing; those requests are
+    flagged in the table ``empty_requests`` written under ``out_dir`` (a new
+    run folder by default).
     """
     requests, log = _inputs(spark, tables_dir)
-    if flags_path is not None:
-        rq.filter_status(requests, log).select("request_id", "user_id", "is_empty").write.mode("overwrite").parquet(
-            flags_path
-        )
+    out = out_dir or run_folder(spark, "filtered_listing")
+    flags = rq.filter_status(requests, log).filter(F.col("is_empty")).select("request_id", "user_id")
+    flags.write.mode("overwrite").parquet(f"{out}/empty_requests")
     return rq.filtered_listing(requests, log)
 
 

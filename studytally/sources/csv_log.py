@@ -47,8 +47,12 @@ def _to_file_columns(log: DataFrame) -> list:
     ]
 
 
-def write_log_csv(log: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a log as one semicolon CSV with header at ``path``."""
+def write_log_csv(log: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a log as semicolon CSV with header at ``path``.
+
+    By default an existing location is an error; pass ``mode="overwrite"`` to
+    replace it.
+    """
     log.select(*_to_file_columns(log)).write.mode(mode).options(**_COMMON, emptyValue="", nullValue="").csv(path)
 
 

@@ -85,3 +85,11 @@ def test_quantiles_have_rank_error_within_one_percent(spark, sf01):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (r.activity, v)
             assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_listing_flags_empty_requests(spark, sf001, scratch):
+    listing = request_jobs.filtered_listing(spark, sf001, out_dir=scratch)
+    flagged = {r.request_id for r in spark.read.parquet(f"{scratch}/empty_requests").collect()}
+    status = {r.request_id: r.is_empty for r in request_jobs.request_filter_status(spark, sf001).collect()}
+    assert flagged == {k for k, v in status.items() if v}
+    assert not flagged & {r.request_id for r in listing.select("request_id").distinct().collect()}
