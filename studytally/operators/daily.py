@@ -60,7 +60,15 @@ def dense_days(daily: DataFrame, as_of, horizon: int, keys: Keys = LEARNER) -> D
     )
     return (
         spread(per_key, keys)
-        .select(*keys, "_m", F.explode(day_range(F.greatest(F.col("_first"), start), end)).alias("day"))
+        .select(
+            *keys,
+            "_m",
+            # A keyless aggregate over no dated rows still gives one row, with
+            # a null first day: it must give no calendar.
+            F.explode(
+                F.when(F.col("_first").isNotNull(), day_range(F.greatest(F.col("_first"), start), end))
+            ).alias("day"),
+        )
         .select(
             *keys,
             "day",
