@@ -33,8 +33,7 @@ def filtered_listing(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     requests, log = _inputs(spark, tables_dir)
     out = out_dir or run_folder(spark, "filtered_listing")
-    flags = rq.filter_status(requests, log).filter(F.col("is_empty")).select("request_id", "user_id")
-    flags.write.mode("overwrite").parquet(f"{out}/empty_requests")
+    rq.empty_requests(requests, log).write.mode("overwrite").parquet(f"{out}/empty_requests")
     return rq.filtered_listing(requests, log)
 
 
@@ -96,8 +95,10 @@ def request_page(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     requests, log = _inputs(spark, tables_dir)
     rq.filtered_listing(requests, log).write.mode("overwrite").parquet(f"{out}/listing")
     listing = spark.read.parquet(f"{out}/listing")
+    rq.page_cells(requests, listing).write.mode("overwrite").parquet(f"{out}/kept_cells")
+    cells = spark.read.parquet(f"{out}/kept_cells")
     tables = {"listing": listing}
-    for name, report in rq.page_reports(requests, listing).items():
+    for name, report in rq.page_reports(requests, listing, cells).items():
         report.write.mode("overwrite").parquet(f"{out}/{name}")
         tables[name] = spark.read.parquet(f"{out}/{name}")
     manifest = None

@@ -334,6 +334,7 @@ __all__ = [
     "compact_log",
     "filter_status",
     "filtered_listing",
+    "empty_requests",
     "kept_cells",
     "kept_rows",
     "request_bucket_reports",
@@ -349,15 +350,21 @@ __all__ = [
 ]
 
 
-def page_reports(requests: DataFrame, listing: DataFrame) -> dict[str, DataFrame]:
+def page_cells(requests: DataFrame, listing: DataFrame) -> DataFrame:
+    """Compacted kept rows of every request, from the page's materialised listing."""
+    kept = listing.join(requests.select("request_id", "as_of"), "request_id")
+    return compact_log(kept, ("request_id", "user_id", "as_of"))
+
+
+def page_reports(requests: DataFrame, listing: DataFrame, cells: DataFrame) -> dict[str, DataFrame]:
     """Every report of the page except the listing, for each request.
 
     ``listing`` is the materialised output of :func:`listing_of_rows` (each
-    request's kept rows, numbered): the time points read it directly, and the
-    compacted rows behind every aggregate report are built from it once.
+    request's kept rows, numbered) and ``cells`` the materialised output of
+    :func:`page_cells`; the time points read the listing, every aggregate
+    report reads the cells.
     """
     kept = listing.join(requests.select("request_id", "as_of"), "request_id")
-    cells = compact_log(kept, ("request_id", "user_id", "as_of"))
     return {
         "summary": summary_of_cells(cells, requests),
         "daily_trend": daily_trend_of_cells(cells),
@@ -368,3 +375,9 @@ def page_reports(requests: DataFrame, listing: DataFrame) -> dict[str, DataFrame
         "heatmap": heatmap_of_cells(cells),
         "time_points": time_points_of_rows(kept),
     }
+
+
+def empty_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Requests whose filters keep no rows (the page stops there)."""
+    kept = kept_cells(requests, log).select("request_id").distinct()
+    return requests.select("request_id", "user_id").join(kept, "request_id", "left_anti")
