@@ -122,15 +122,23 @@ def pivot_hour_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per learner and hour, one column per observed activity for each measure.
 
     ``measure`` is ``entries`` (known-time entries) or ``hours`` (hours logged);
-    absent cells are 0.
+    absent cells are 0.  Both measures are stacked into rows first, so one
+    pivot widens them together.
     """
     profile = profiles.hour_profile(read_log(spark, tables_dir))
     names = sorted(r[0] for r in profile.select("activity").distinct().collect())
-    entries = profiles.pivot_activities(profile.withColumn("v", F.col("entries").cast("double")), "v", names)
-    hours = profiles.pivot_activities(profile.withColumn("v", F.col("hours")), "v", names)
-    return entries.select(F.lit("entries").alias("measure"), "*").unionAll(
-        hours.select(F.lit("hours").alias("measure"), "*")
-    )
+    stacked = profile.select(
+        "user_id",
+        "hour",
+        "activity",
+        F.explode(
+            F.array(
+                F.struct(F.lit("entries").alias("measure"), F.col("entries").cast("double").alias("v")),
+                F.struct(F.lit("hours").alias("measure"), F.col("hours").alias("v")),
+            )
+        ).alias("mv"),
+    ).select("user_id", F.col("mv.measure").alias("measure"), "hour", "activity", F.col("mv.v").alias("v"))
+    return profiles.pivot_activities(stacked, "v", names, keys=("user_id", "measure"))
 
 
 def filter_date_range(spark: SparkSession, tables_dir: str, start="2024-06-01", end="2024-06-30") -> DataFrame:
