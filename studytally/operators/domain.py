@@ -10,6 +10,9 @@ from studytally.operators._common import Keys, summed
 from studytally.schema import LEARNER
 
 KINDS = ("activity", "tag")
+# Largest preset table that is broadcast to every task; a larger one is joined
+# with a shuffle instead.
+MAX_BROADCAST_PRESETS = 100_000
 
 
 def category_domain(log: DataFrame, presets: DataFrame, keys: Keys = LEARNER) -> DataFrame:
@@ -17,7 +20,9 @@ def category_domain(log: DataFrame, presets: DataFrame, keys: Keys = LEARNER) ->
 
     Values are exact text and null is never a value.  The preset table is a
     fixed, small list; it is grouped into one array per kind and joined on
-    ``kind``, so each key's rows gain the presets without a cross join.
+    ``kind``, so each key's rows gain the presets without a cross join.  It is
+    broadcast only after its row count is checked against
+    ``MAX_BROADCAST_PRESETS``.
     """
     seen = (
         log.select(*keys, F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in KINDS])).alias("kv"))
@@ -25,8 +30,10 @@ def category_domain(log: DataFrame, presets: DataFrame, keys: Keys = LEARNER) ->
     )
     every_key = seen.select(*keys, "kind").distinct()
     preset_lists = presets.groupBy("kind").agg(F.collect_set("value").alias("_values"))
+    if presets.count() <= MAX_BROADCAST_PRESETS:
+        preset_lists = F.broadcast(preset_lists)
     offered = (
-        every_key.join(F.broadcast(preset_lists), "kind")
+        every_key.join(preset_lists, "kind")
         .select(*keys, "kind", F.explode("_values").alias("value"))
     )
     return seen.filter(F.col("value").isNotNull()).unionByName(offered).distinct()
