@@ -19,13 +19,6 @@ def summed(column: str = "minutes", alias: str = "minutes") -> Column:
     return F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias(alias)
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """Equi-join on the grouping keys; a keyless join pairs single-row sides."""
-    if keys:
-        return left.join(right, list(keys), how)
-    return left.crossJoin(right) if how == "inner" else left.join(right, F.lit(True), how)
-
-
 def day_range(lo: Column, hi: Column) -> Column:
     """Array of every date from ``lo`` to ``hi``; empty when ``lo`` is after ``hi``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytally.functions.timeparts import as_date, day_of
-from studytally.operators._common import Keys, day_range, join_on_keys, spread, summed
+from studytally.operators._common import Keys, day_range, spread, summed
 from studytally.schema import LEARNER
 
 
@@ -137,20 +137,13 @@ def idle_day_counts(log: DataFrame, as_of, horizon: int = 365, keys: Keys = LEAR
     ).withColumn("active_days", F.col("days") - F.col("idle_days"))
 
 
-def first_day_per_key(log: DataFrame, keys: Keys = LEARNER) -> DataFrame:
-    """Earliest non-null calendar day per key."""
-    return log.groupBy(*keys).agg(F.min(day_of("ts")).alias("first_day"))
-
-
 __all__ = [
     "daily_activity_totals",
     "daily_totals",
     "daily_trend",
     "dense_days",
     "fill_days",
-    "first_day_per_key",
     "idle_day_counts",
-    "join_on_keys",
     "last_n_days",
     "pad_year",
     "rolling_average",

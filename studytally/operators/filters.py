@@ -23,7 +23,7 @@ from studytally.functions.timeparts import (
     midnight,
     minute_of_day,
 )
-from studytally.operators._common import Keys, join_on_keys
+from studytally.operators._common import Keys
 from studytally.schema import LEARNER, SPECIAL_TAG
 
 
@@ -54,9 +54,12 @@ def filter_date_range(log: DataFrame, start, end, guarded: bool = True, keys: Ke
     hi = midnight(F.date_add(as_date(end), 1))
     in_range = (F.col("ts") >= lo) & (F.col("ts") <= hi)
     # The guard depends on each key's last timestamp: join a per-key aggregate
-    # rather than a window, so a very active learner is not one task.
-    last = last_ts_per_key(log, keys)
-    joined = join_on_keys(log, last, keys)
+    # rather than a window, so a very active learner is not one task.  For the
+    # whole log it is a scalar subquery, computed once.
+    if not keys:
+        applies = F.coalesce(hi <= log.groupBy().agg(F.max("ts")).scalar(), F.lit(False))
+        return log.filter(~applies | in_range)
+    joined = log.join(last_ts_per_key(log, keys), list(keys))
     applies = F.coalesce(hi <= F.col("_last_ts"), F.lit(False))
     return joined.filter(~applies | in_range).drop("_last_ts")
 

@@ -26,7 +26,6 @@ from studytally.operators._common import day_range
 from studytally.operators.filters import drop_special
 from studytally.operators.ranking import number_newest_first
 from studytally.operators.summary import PAGE_WINDOWS, per_day
-from studytally.schema import SPECIAL_TAG
 
 REQUEST = ("request_id",)
 # Request key plus its report date, for operators that build calendars up to it.
@@ -330,7 +329,6 @@ def time_points_of_rows(rows: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "SPECIAL_TAG",
     "compact_log",
     "filter_status",
     "filtered_listing",
