@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytally.operators import daily
-from studytally.operators.calendar import calendar_cells, target_bands
+from studytally.operators import calendar
 from studytally.schema import LEARNER
 from studytally.sources.tables import read_log, read_table
 
@@ -68,17 +68,17 @@ def idle_day_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF, horizon:
 
 def calendar_heatmap(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 200) -> DataFrame:
     """Per learner and observed day, the heatmap cell position and intensity."""
-    return calendar_cells(daily.daily_totals(read_log(spark, tables_dir)), lo, hi)
+    return calendar.calendar_cells(daily.daily_totals(read_log(spark, tables_dir)), lo, hi)
 
 
-def target_bands_job(spark: SparkSession, tables_dir: str, soft: float = 0.25) -> DataFrame:
+def target_bands(spark: SparkSession, tables_dir: str, soft: float = 0.25) -> DataFrame:
     """Observed days of learners with a daily target, classed below / near / met."""
     days = daily.daily_totals(read_log(spark, tables_dir))
     learners = read_table(spark, tables_dir, "learners").filter(F.col("daily_target_minutes").isNotNull())
     with_target = days.join(
         learners.select("user_id", F.col("daily_target_minutes").alias("target")), "user_id"
     )
-    return target_bands(with_target, soft=soft)
+    return calendar.target_bands(with_target, soft=soft)
 
 
 # DuckDB statements over the tables (registered as views under their names)
