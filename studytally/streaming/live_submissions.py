@@ -1,32 +1,46 @@
 """Keeping the log current from a stream of new-entry form posts.
 
-Each micro-batch is validated and stored by
-:func:`studytally.sources.submissions.store_posts`, which skips posts whose id
-is already stored.  A redelivered copy arriving weeks later therefore adds
-nothing, and a batch replayed after a failure appends nothing twice.
+Redelivered copies of a post can arrive weeks after the first, so posts are
+deduplicated on ``submission_id`` with streaming state (no watermark: an id is
+remembered for good; with ``rocksdb`` the state lives in RocksDB).  Each
+micro-batch is then validated and normalised, and its accepted and rejected
+posts are written to that batch's own folder of the log and quarantine tables,
+replacing the folder if the batch is replayed after a failure.  The work per
+batch is proportional to the batch, not to the stored log, and a restart from
+the checkpoint neither loses nor repeats a post.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studytally.schema import SUBMISSION_SCHEMA
-from studytally.sources.submissions import store_posts
+from studytally.sources import submissions
+from studytally.streaming.live_log import ROCKSDB_PROVIDER
+
+STORED_COLUMNS = ("submission_id", "user_id", "ts", "activity", "minutes", "tag", "comment")
 
 
 def start(
     spark: SparkSession, source: str, log_path: str, quarantine_path: str, checkpoint: str,
-    available_now: bool = True, files_per_batch: int | None = None,
+    available_now: bool = True, files_per_batch: int | None = None, rocksdb: bool = False,
 ) -> StreamingQuery:
-    """Store accepted posts in ``log_path`` and rejected ones in ``quarantine_path`` as they arrive."""
+    """Store accepted posts under ``log_path`` and rejected ones under ``quarantine_path`` as they arrive."""
+    if rocksdb:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(SUBMISSION_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    posts = reader.parquet(source)
+    posts = reader.parquet(source).dropDuplicates(["submission_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        store_posts(batch, log_path, quarantine_path)
+        checked = submissions.validate(batch)
+        accepted = submissions.normalize(checked.filter(F.col("reject_reason").isNull()))
+        rejected = checked.filter(F.col("reject_reason").isNotNull())
+        accepted.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
 
     writer = posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     if available_now:
@@ -36,4 +50,4 @@ def start(
 
 def read_stored(spark: SparkSession, log_path: str) -> DataFrame:
     """The posts stored so far."""
-    return spark.read.parquet(log_path)
+    return spark.read.parquet(log_path).select(*STORED_COLUMNS)

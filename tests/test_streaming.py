@@ -64,3 +64,37 @@ def test_live_totals_survive_restart_and_late_entries(spark, scratch):
     assert rows(live_log.read_activity_hierarchy(spark, f"{sink}/leaves")) == rows(
         hierarchy.time_hierarchy(whole).drop("hours")
     )
+
+
+def test_live_posts_store_each_id_once_across_restarts(spark, scratch):
+    from studytally.sources import submissions
+    from studytally.streaming import live_submissions
+
+    schema = (
+        "submission_id bigint, user_id bigint, submitted_at timestamp_ntz, ts timestamp_ntz, activity string, "
+        "minutes bigint, tag string, comment string"
+    )
+    now = T(2024, 3, 10, 14, 15, 16, 123456)
+    first = [
+        (1, 1, now, T(2024, 3, 10), "cards", 5, None, ""),
+        (2, 1, now, T(2024, 3, 10, 8), None, 5, None, ""),
+        (3, 2, now, T(2024, 3, 9, 7), "video", 0, "grammar", "x"),
+    ]
+    # Post 1 is redelivered weeks later, after a restart.
+    later = [(1, 1, now, T(2024, 3, 10), "cards", 5, None, ""), (4, 2, now, T(2024, 3, 1), "reading", 9, "NA", "")]
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+
+    def run():
+        live_submissions.start(
+            spark, f"{landing}/*", f"{scratch}/log", f"{scratch}/q", ckpt, files_per_batch=1
+        ).awaitTermination()
+
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{landing}/a")
+    run()
+    spark.createDataFrame(later, schema).coalesce(1).write.parquet(f"{landing}/b")
+    run()
+    run()
+    stored = Counter(tuple(r) for r in live_submissions.read_stored(spark, f"{scratch}/log").collect())
+    accepted, _ = submissions.accepted_and_rejected(spark.createDataFrame(first + later, schema))
+    assert stored == Counter(tuple(r) for r in accepted.collect())
+    assert spark.read.parquet(f"{scratch}/q").count() == 2
