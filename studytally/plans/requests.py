@@ -264,15 +264,22 @@ def hierarchy_of_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
         F.coalesce(F.sum("minutes"), F.lit(0)).alias("minutes")
     )
     tree = hierarchy.rollup_leaves(leaves, REQUEST)
-    missing = requests.select("request_id").join(leaves.select("request_id").distinct(), "request_id", "left_anti")
-    empty_totals = missing.select(
+    # Every request gets a total, 0 when it keeps nothing: zero totals for all
+    # requests are merged into the small node table (reading the leaves again
+    # to find the empty requests would recompute the request join).
+    zero_totals = requests.select(
         "request_id",
         F.lit("total").alias("level"),
         F.lit(None).cast("string").alias("activity"),
         F.lit(None).cast("string").alias("tag"),
         F.lit(0).cast("bigint").alias("minutes"),
     )
-    return hierarchy.share_of_parent(tree.unionByName(empty_totals), REQUEST)
+    nodes = (
+        tree.unionByName(zero_totals)
+        .groupBy("request_id", "level", "activity", "tag")
+        .agg(F.sum("minutes").cast("bigint").alias("minutes"))
+    )
+    return hierarchy.share_of_parent(nodes, REQUEST)
 
 
 def request_bucket_reports(requests: DataFrame, log: DataFrame) -> DataFrame:
