@@ -119,13 +119,25 @@ def pad_year(daily: DataFrame, keys: Keys = LEARNER, days: int = 365) -> DataFra
 
     Adds minutes 0 for every day from ``last - days`` through ``first - 1``.
     Inner gaps stay, and a longer history is neither padded nor cut.
+
+    A window over the key's day rows finds its first and last day; the first
+    day's row then also emits the padding days, so ``daily`` is read once.
     """
-    bounds = daily.groupBy(*keys).agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    pad = bounds.select(
+    per_key = Window.partitionBy(*keys)
+    bounded = spread(daily, keys).select(
         *keys,
-        F.explode(day_range(F.date_sub("_last", days), F.date_sub("_first", 1))).alias("day"),
-    ).withColumn("minutes", F.lit(0).cast("bigint"))
-    return pad.unionByName(daily.select(*keys, "day", "minutes"))
+        "day",
+        "minutes",
+        F.min("day").over(per_key).alias("_first"),
+        F.max("day").over(per_key).alias("_last"),
+    )
+    padding = F.transform(
+        day_range(F.date_sub("_last", days), F.date_sub("_first", 1)),
+        lambda d: F.struct(d.alias("day"), F.lit(0).cast("bigint").alias("minutes")),
+    )
+    own = F.array(F.struct(F.col("day").alias("day"), F.col("minutes").cast("bigint").alias("minutes")))
+    rows = F.when(F.col("day") == F.col("_first"), F.concat(own, padding)).otherwise(own)
+    return bounded.select(*keys, F.explode(rows).alias("r")).select(*keys, "r.day", "r.minutes")
 
 
 def idle_day_counts(log: DataFrame, as_of, horizon: int = 365, keys: Keys = LEARNER) -> DataFrame:
