@@ -40,7 +40,7 @@ def last_days(log: DataFrame) -> DataFrame:
 def request_scopes(requests: DataFrame, last: DataFrame) -> DataFrame:
     """One row per request with its resolved filter settings.
 
-    ``last`` gives each learner's ``last_day``.  ``applied`` says whether the
+    ``last`` gives each learner's ``last_day`` (and ``last_ts``, kept when present).  ``applied`` says whether the
     guarded date range takes effect: the range must span more than one date
     and its end, midnight after ``date_max``, must not pass the learner's last
     timestamp -- which holds exactly when ``date_max + 1`` is at most the date
@@ -48,12 +48,14 @@ def request_scopes(requests: DataFrame, last: DataFrame) -> DataFrame:
     """
     empty = F.array().cast("array<string>")
     reaches = F.coalesce(F.date_add("date_max", 1) <= F.col("last_day"), F.lit(False))
+    passthrough = [c for c in ("last_ts",) if c in last.columns]
     return requests.join(last, "user_id", "left").select(
         "request_id",
         "user_id",
         "as_of",
         "date_min",
         "date_max",
+        *passthrough,
         ((F.col("date_min") != F.col("date_max")) & reaches).alias("applied"),
         *[
             F.coalesce(F.col(c), empty).alias(c)
@@ -173,7 +175,7 @@ def filter_status(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Whether each request's date range took effect and how many rows it keeps."""
     last = log.groupBy("user_id").agg(F.max("ts").alias("last_ts"), F.max(F.to_date("ts")).alias("last_day"))
     kept = kept_cells(requests, log).groupBy("request_id").agg(F.sum("entries").alias("_kept"))
-    scopes = request_scopes(requests, last).join(last.select("user_id", "last_ts"), "user_id", "left")
+    scopes = request_scopes(requests, last)
     return scopes.join(kept, "request_id", "left").select(
         "request_id",
         "user_id",
