@@ -35,3 +35,23 @@ def test_windows_over_raw_rows_are_partitioned(spark, sf001):
     for job in (request_jobs.newest_first, daily_jobs.daily_trend, log_jobs.cumulative_by_activity):
         plan = _plan(job(spark, sf001))
         assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("job", [request_jobs.request_summary, request_jobs.request_hierarchy])
+def test_request_reports_aggregate_by_hash(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "SortAggregate" not in plan
+    assert "RoundRobinPartitioning" in plan
+
+
+def test_upload_checks_aggregate_by_hash(spark, sf001):
+    from studytally.sources import uploads
+    from studytally.sources.tables import read_table
+
+    _, status = uploads.check_uploads(read_table(spark, sf001, "csv_uploads"))
+    assert "SortAggregate" not in _plan(status)
+
+
+def test_cumulative_reports_read_the_log_once(spark, sf001):
+    plan = _plan(log_jobs.cumulative_reports(spark, sf001))
+    assert plan.count("FileScan parquet") == 1
