@@ -21,8 +21,14 @@ MISSING_TS = "missing_ts"
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per ``submission_id`` (redelivered copies are equal rows)."""
-    return posts.dropDuplicates(["submission_id"])
+    """One row per ``submission_id``.
+
+    Rows that share a ``submission_id`` are exact copies (a redelivered post
+    repeats the whole row), so whole-row ``distinct`` keeps one per id; it
+    plans as a hash aggregate, where deduplicating on the id alone would sort
+    every row.
+    """
+    return posts.distinct()
 
 
 def reject_reason():
