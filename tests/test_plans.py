@@ -55,3 +55,9 @@ def test_upload_checks_aggregate_by_hash(spark, sf001):
 def test_cumulative_reports_read_the_log_once(spark, sf001):
     plan = _plan(log_jobs.cumulative_reports(spark, sf001))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_form_post_dedupe_is_hash_based(spark, sf001):
+    from studytally.plans import ingest_jobs
+
+    assert "SortAggregate" not in _plan(ingest_jobs.validate_submissions(spark, sf001))
