@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytally.llm import byte_bpe, packing, quality_model, quality_rules, toxicity, url_rules
+from studytally.llm import byte_bpe, html_text, ngram_join, packing, quality_model, quality_rules, toxicity, url_rules, vector_dedup
 from studytally.llm.labels import held_out
 
 #: Hosts and paths of pages to keep or leave out, as (host, path, verdict).
@@ -76,3 +76,20 @@ def pack_documents(spark: SparkSession, tables: str, tokenizers: str | None = No
     return packed.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def link_similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and component of every embedding; the vector with the smallest id of each component is kept."""
+    linked = vector_dedup.link_vectors(_read(spark, tables, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def extract_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every page, and its length in code points."""
+    found = html_text.extract(_read(spark, tables, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def link_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group of every document by links between texts that share 85 % of their four-word shingles."""
+    return ngram_join.link_documents(_read(spark, tables, "documents"))
