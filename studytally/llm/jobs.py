@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytally.llm import byte_bpe, html_text, ngram_join, packing, quality_model, quality_rules, toxicity, url_rules, vector_dedup
+from studytally.llm import byte_bpe, html_text, ngram_join, packing, quality_model, quality_rules, suffix_dedup, toxicity, url_rules, vector_dedup
 from studytally.llm.labels import held_out
 
 #: Hosts and paths of pages to keep or leave out, as (host, path, verdict).
@@ -93,3 +93,12 @@ def extract_pages(spark: SparkSession, tables: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group of every document by links between texts that share 85 % of their four-word shingles."""
     return ngram_join.link_documents(_read(spark, tables, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without passages of 100 bytes or more that start earlier in the corpus, as counts and a digest."""
+    cut = suffix_dedup.remove_repeats(_read(spark, tables, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
