@@ -15,35 +15,41 @@ from studytally.llm import ngram_join, packing, quality_rules, suffix_dedup, tox
 from studytally.sources.workspace import run_folder
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ids are listed."""
-    return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
+def _chosen(rows: DataFrame, keep: str) -> DataFrame:
+    """The documents in ``doc_id`` (whole rows) for which ``keep`` holds.
+
+    A filter would be pushed below the projection that works out its columns and repeat their expressions
+    again and again; a list of one or no element is not.
+    """
+    return rows.select("doc_id", F.explode(F.when(F.expr(keep), F.array(F.lit(True))))).select("doc_id.*")
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that break no quality rule."""
-    return _only(docs, quality_rules.judge(docs).where("kept").select("doc_id"))
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return _chosen(quality_rules.judge(rows, doc_id="row"), "kept")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that score below one half for toxicity; the scores are learned from ``labels``."""
     model = toxicity.train(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return _only(docs, toxicity.score(docs, model).where("score < 0.5").select("doc_id"))
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return _chosen(toxicity.score(rows, model, doc_id="row"), "score < 0.5")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
     linked = ngram_join.link_documents(docs, percent=80, size=5)
-    return _only(docs, linked.where("doc_id = component_id").select("doc_id"))
+    return docs.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages of 100 bytes or more that an earlier one holds; emptied ones go.
 
-    A cut within a character leaves out what remains of it. ``n_chars`` is the length of the new text.
+    What a cut leaves of a character goes too, with any replacement characters. ``n_chars`` is the length of the new text.
     """
-    cut = suffix_dedup.remove_repeats(docs).where(F.length("kept") > 0).select("doc_id", F.decode("kept", "UTF-8").alias("kept"))
-    text = F.regexp_replace("kept", "�", "")
+    cut = suffix_dedup.remove_repeats(docs).where(F.length("kept") > 0).select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("kept"))
+    text = F.replace("kept", F.lit("\ufffd"), F.lit(""))
     return docs.drop("text", "n_chars").join(cut, "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
