@@ -10,19 +10,15 @@ from studytally.operators._common import Keys
 from studytally.schema import LEARNER
 
 KINDS = ("activity", "tag")
-# Largest preset table that is broadcast to every task; a larger one is joined
-# with a shuffle instead.
-MAX_BROADCAST_PRESETS = 100_000
 
 
 def category_domain(log: DataFrame, presets: DataFrame, keys: Keys = LEARNER) -> DataFrame:
     """Per key and kind, the values a filter offers: all presets plus every value seen.
 
     Values are exact text and null is never a value.  The preset table is a
-    fixed, small list; it is grouped into one array per kind and joined on
-    ``kind``, so each key's rows gain the presets without a cross join.  It is
-    broadcast only after its row count is checked against
-    ``MAX_BROADCAST_PRESETS``.
+    list shared by all keys: it is grouped into one array per kind, copied once per
+    shuffle partition, and joined on kind and a hash of the key, so the keys of
+    one kind are spread over all tasks whatever the size of either table.
     """
     seen = (
         log.select(*keys, F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in KINDS])).alias("kv"))
@@ -30,10 +26,11 @@ def category_domain(log: DataFrame, presets: DataFrame, keys: Keys = LEARNER) ->
     )
     every_key = seen.select(*keys, "kind").distinct()
     preset_lists = presets.groupBy("kind").agg(F.collect_set("value").alias("_values"))
-    if presets.count() <= MAX_BROADCAST_PRESETS:
-        preset_lists = F.broadcast(preset_lists)
+    lanes = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    preset_lists = preset_lists.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     offered = (
-        every_key.join(preset_lists, "kind")
+        every_key.withColumn("_lane", F.pmod(F.hash(*keys), F.lit(lanes)))
+        .join(preset_lists, ["kind", "_lane"])
         .select(*keys, "kind", F.explode("_values").alias("value"))
     )
     return seen.filter(F.col("value").isNotNull()).unionByName(offered).distinct()

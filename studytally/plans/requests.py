@@ -76,27 +76,30 @@ def _lists_keep() -> Column:
     return include & ~_listed("exclude_activities", "activity") & ~_listed("exclude_tags", "tag")
 
 
-# Join key standing for "every date" (a date no entry carries): requests
-# without a date range use it, and every row carries it besides its own date.
-_ALL_DAYS = "0001-01-01"
+# Join keys standing for "every date": numbers below that of any date. Requests
+# without a date range carry all of them, and every row carries one besides the
+# number of its own date, so a large learner's rows are spread over them.
+_ALL_DAYS = -(2**31)
+_SPREAD = 16
 
 
 def _join_in_scope(scopes: DataFrame, table: DataFrame, day: str) -> DataFrame:
     """Pair each request with its learner's rows that can pass the date step.
 
     A request whose date range applies carries one join key per date from
-    ``date_min`` to ``date_max + 1``; a request without a range carries one
-    key meaning "every date".  Each row of ``table`` carries its own date and
-    that same every-date key.  One equi-join on (learner, key) then forms only
+    ``date_min`` to ``date_max + 1``; a request without a range carries the
+    keys meaning "every date".  Each row of ``table`` carries its own date and
+    one of the every-date keys.  One equi-join on (learner, key) then forms only
     pairs that can pass, spreads a large learner's pairs over its dates, and
     reads and shuffles ``table`` once.  The caller still applies the exact
     bounds.
     """
-    everything = F.array(F.lit(_ALL_DAYS).cast("date"))
+    everything = F.sequence(F.lit(_ALL_DAYS), F.lit(_ALL_DAYS + _SPREAD - 1))
     request_keys = F.when(
-        F.col("applied"), day_range(F.col("date_min"), F.date_add("date_max", 1))
+        F.col("applied"), F.transform(day_range(F.col("date_min"), F.date_add("date_max", 1)), F.unix_date)
     ).otherwise(everything)
-    row_keys = F.array(F.col(day), F.lit(_ALL_DAYS).cast("date"))
+    lane = F.pmod(F.hash("ts", "activity", "tag"), F.lit(_SPREAD))
+    row_keys = F.array(F.unix_date(F.col(day)), F.lit(_ALL_DAYS) + lane)
     # The request side is spread round-robin: whichever side the runtime plan
     # broadcasts, the join's output is then produced by many tasks, even when
     # the request table is a single file or one learner has many requests.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from studytally.functions.timeparts import parse_ts
 from studytally.schema import CSV_COLUMNS
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -84,7 +85,8 @@ def read_log_csv(spark: SparkSession, path: str, multi_line: bool = True, with_l
     split.  With ``with_learner`` the ``user_id=<id>`` folders of
     :func:`export_per_learner` give the ``user_id`` column.
     """
-    schema = CSV_FILE_SCHEMA
+    # Files name times as dates, whole seconds or with fractions, so the text is parsed afterwards.
+    schema = T.StructType([T.StructField("date", T.StringType()), *CSV_FILE_SCHEMA.fields[1:]])
     if with_learner:
         schema = T.StructType(list(schema.fields) + [T.StructField("user_id", T.LongType())])
     df = (
@@ -93,7 +95,7 @@ def read_log_csv(spark: SparkSession, path: str, multi_line: bool = True, with_l
         .csv(path)
     )
     cols = [
-        F.col("date").alias("ts"),
+        parse_ts("date").alias("ts"),
         F.col("activity"),
         F.col("time").alias("minutes"),
         F.col("tag"),

@@ -26,11 +26,17 @@ from studytally.sources import uploads
 STATUS_COLUMNS = ("upload_id", "user_id", "status", "reason", "records")
 
 
-def _markers(spark: SparkSession, path: str) -> DataFrame:
-    """Current snapshot marker per learner: the newest imported (uploaded_at, upload_id)."""
+def _markers(spark: SparkSession, path: str, but: int | None = None) -> DataFrame:
+    """Current snapshot marker per learner: the newest imported (uploaded_at, upload_id).
+
+    A batch that runs again leaves out the markers it wrote itself (``but``),
+    and so makes the same choice as before.
+    """
     schema = "user_id bigint, uploaded_at timestamp_ntz, upload_id bigint"
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
     rows = spark.read.parquet(path)
+    if but is not None:
+        rows = rows.where(F.col("batch_id") != but)
     return rows.groupBy("user_id").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("_cur"))
 
 
@@ -45,7 +51,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         .groupBy("user_id")
         .agg(F.max(F.struct("uploaded_at", "upload_id")).alias("_new"))
     )
-    newer = newest.join(_markers(spark, f"{root}/markers"), "user_id", "left").filter(
+    newer = newest.join(_markers(spark, f"{root}/markers", but=batch_id), "user_id", "left").filter(
         F.col("_cur").isNull() | (F.col("_new") > F.col("_cur"))
     )
     chosen = newer.select("user_id", F.col("_new.uploaded_at").alias("uploaded_at"), F.col("_new.upload_id").alias("upload_id"))
@@ -91,7 +97,7 @@ def read_status(spark: SparkSession, root: str) -> DataFrame:
 def read_imported(spark: SparkSession, root: str) -> DataFrame:
     """Imported log rows: each learner's rows of their current snapshot."""
     markers = _markers(spark, f"{root}/markers").select("user_id", F.col("_cur.upload_id").alias("upload_id"))
-    rows = spark.read.parquet(f"{root}/imported")
+    rows = spark.read.schema(uploads.IMPORTED_SCHEMA).parquet(f"{root}/imported")
     return rows.join(markers, ["user_id", "upload_id"]).select(
         "upload_id", "row_no", "user_id", "ts", "activity", "minutes", "tag", "comment"
     )

@@ -9,13 +9,12 @@ from studytally.sources.tables import read_log
 
 def test_pivot_cells_equal_profile(spark, odd):
     wide = log_jobs.pivot_hour_activity(spark, odd)
-    names = wide.columns[3:]
-    assert names == sorted(names)
     profile = {
         (r.user_id, r.hour, r.activity): (r.entries, r.hours)
         for r in profiles.hour_profile(read_log(spark, odd)).collect()
     }
-    assert set(names) == {a for _, _, a in profile}
+    names = sorted({a for _, _, a in profile})
+    assert wide.columns[3:] == profiles.column_names(names, wide.columns[:3])
     rows = wide.collect()
     assert len(rows) == 2 * len({(u, h) for u, h, _ in profile})
     for r in rows:
@@ -23,3 +22,14 @@ def test_pivot_cells_equal_profile(spark, odd):
             cell = profile.get((r[0], r[2], name))
             expected = 0 if cell is None else (cell[0] if r[1] == "entries" else cell[1])
             assert abs(r[3 + i] - expected) < 1e-9
+
+
+def test_pivot_can_be_saved(spark, odd, scratch):
+    wide = log_jobs.pivot_hour_activity(spark, odd)
+    wide.write.parquet(f"{scratch}/wide")
+    assert spark.read.parquet(f"{scratch}/wide").columns == wide.columns
+
+
+def test_column_names_differ_beyond_case():
+    values = ["Drama", "Hour", "drama", "drama (2)"]
+    assert profiles.column_names(values, ["hour"]) == ["Drama", "Hour (2)", "drama (3)", "drama (2)"]
