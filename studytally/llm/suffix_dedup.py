@@ -5,7 +5,7 @@ the width of a position. Here, every window of 100 bytes names its anchor: the l
 32-byte string in it. Equal windows have equal anchors, so only suffixes that hang on an anchor seen twice
 can repeat, and the anchor says where they meet. There they are sorted deep-shallow: a multikey sort, eight
 bytes at a time, to a shallow depth, then blind tries for those that still agree. What lands on an
-occupied leaf repeats the earlier one.
+occupied leaf repeats the earlier one. The anchor's own bytes are neither sent nor sorted.
 """
 
 from __future__ import annotations
@@ -32,8 +32,11 @@ SORTED, REMEMBERED = 400_000, 200_000
 BYTE = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64 - 1, 256, np.uint64)
 
 
-def anchored_runs(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text, its windows of ``width`` bytes in runs of one anchor: first start, number, anchor's hash."""
+def anchored_runs(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text, its windows of ``width`` bytes in runs of one anchor.
+
+    Arrays of: first start, number of windows, place of the anchor, hash of the anchor.
+    """
     data = np.frombuffer(b"".join(texts) + bytes(width), np.uint8)
     # Hashes of 1, 2, 4 ... bytes from every place on.
     value, size = BYTE[data], 1
@@ -55,7 +58,7 @@ def anchored_runs(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray,
     for text in texts:
         own = anchor[begin : begin + max(len(text) - width + 1, 0)]
         first = np.flatnonzero(np.diff(own, prepend=-1))
-        yield first, np.diff(first, append=len(own)), value[own[first]].view(np.int64)
+        yield first, np.diff(first, append=len(own)), own[first] - begin, value[own[first]].view(np.int64)
         begin += len(text)
 
 
@@ -95,17 +98,20 @@ class BlindTrie:
         return True
 
 
-def repeated_suffixes(contexts: list[bytes], groups: list[int], width: int) -> np.ndarray:
+def repeated_suffixes(contexts: list[bytes], anchors: list[int], groups: list[int], width: int) -> np.ndarray:
     """Which windows of the contexts equal an earlier one of their group, as places in the row of all windows.
 
-    A context of n bytes holds ``n - width + 1`` windows. Contexts of a group stand together, in order.
+    ``contexts`` lack their anchors, which were at ``anchors``; so do their windows, of which ``width`` bytes
+    are left. Equal windows have had the anchor at the same place. Contexts of a group stand together, in order.
     """
-    text = b"".join(contexts) + bytes(8)
+    text = b"".join(contexts) + bytes(8 * SHALLOW)
     sizes = np.fromiter(map(len, contexts), np.int64, len(contexts))
     windows = sizes - width + 1
-    skipped = np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(windows) - windows), windows)
-    start = np.arange(windows.sum()) + skipped
-    alike, rows = np.repeat(np.array(groups, np.int64), windows), np.arange(windows.sum())
+    rows = np.arange(windows.sum())
+    inside = rows - np.repeat(np.cumsum(windows) - windows, windows)
+    start = inside + np.repeat(np.cumsum(sizes) - sizes, windows)
+    group = np.cumsum(np.diff(np.array(groups, np.int64), prepend=groups[0]) != 0)
+    alike = np.repeat(group * (width + 1) + np.array(anchors), windows) - inside
     words = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
     for depth in range(0, 8 * SHALLOW, 8):
         key = words[start[rows] + depth].astype(np.uint64)
@@ -147,7 +153,7 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_blocks(batches):
-            found = [own for _, _, own in anchored_runs([t.encode("utf-8", "surrogatepass") for t in texts], width)]
+            found = [own for *_, own in anchored_runs([t.encode("utf-8", "surrogatepass") for t in texts], width)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(ids, key), pa.ListArray.from_arrays(ends, np.concatenate(found))], ["doc_id", "anchors"])
 
@@ -161,53 +167,54 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
         for keys, texts in text_blocks(batches):
             raw = [t.encode("utf-8", "surrogatepass") if k["anchors"] else b"" for k, t in zip(keys, texts, strict=True)]
             rows = []
-            for at, whole, (starts, counts, own) in zip(keys, raw, anchored_runs(raw, width), strict=True):
+            for at, whole, (starts, counts, places, own) in zip(keys, raw, anchored_runs(raw, width), strict=True):
                 if not whole:
                     continue
                 hit = np.isin(own, np.array(at["anchors"], np.int64))
-                for start, n, anchor in zip(starts[hit].tolist(), counts[hit].tolist(), own[hit].tolist(), strict=True):
-                    context, place = whole[start : start + n + width - 1], (at["doc_id"], start)
+                for start, n, gap, anchor in zip(*(x[hit].tolist() for x in (starts, counts, places, own)), strict=True):
+                    end, place = start + n + width - 1, (at["doc_id"], start)
+                    context = whole[start:end]
                     first = seen.get(context)
                     if first is not None and first < place:
                         # Settled here; such rows go anywhere, so that a frequent passage fills no task.
-                        rows.append((crc32(repr(place).encode()), *place, start + len(context), None))
+                        rows.append((crc32(repr(place).encode()), *place, end, None, None))
                     else:
                         if len(seen) >= REMEMBERED:
                             seen.clear()
                         seen[context] = place
-                        rows.append((anchor, *place, start + len(context), context))
-            columns = zip(*rows, strict=True) if rows else [()] * 5
-            kinds = [pa.int64(), key, pa.int64(), pa.int64(), pa.binary()]
+                        rows.append((anchor, *place, end, gap - start, whole[start:gap] + whole[gap + ANCHOR : end]))
+            columns = zip(*rows, strict=True) if rows else [()] * 6
+            kinds = [pa.int64(), key, pa.int64(), pa.int64(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    names = ["anchor", "doc_id", "start", "end", "context"]
-    fields = [T.StructField("anchor", T.LongType()), of_doc, *T.StructType.fromDDL("start long, end long, context binary")]
+    names = ["anchor", "doc_id", "start", "end", "gap", "context"]
+    fields = [T.StructField("anchor", T.LongType()), of_doc, *T.StructType.fromDDL("start long, end long, gap int, context binary")]
     # Both joins with the texts read the same shuffle of them.
     hung = docs.join(shared, "doc_id", "left").select(F.struct("doc_id", "anchors").alias("key"), "text").mapInArrow(contexts, T.StructType(fields))
     dealt = hung.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        size, now, group = 0, None, {}
+        size, now, group, rest = 0, None, {}, width - ANCHOR
 
         def close() -> None:
             """Contexts of one anchor can share windows only if there are two of them."""
             nonlocal size
             if len(group) > 1:
                 held.extend((now, place, context) for context, place in group.items())
-                size += sum(len(context) - width + 1 for context in group)
+                size += sum(len(context) - rest + 1 for _, context in group)
             group.clear()
 
         def sort() -> list[tuple]:
             nonlocal size
             found = []
             if held:
-                again = repeated_suffixes([c for _, _, c in held], [a for a, _, _ in held], width)
-                ends = np.cumsum([len(c) - width + 1 for _, _, c in held])
+                again = repeated_suffixes([c for *_, (_, c) in held], [gap for *_, (gap, _) in held], [a for a, *_ in held], rest)
+                ends = np.cumsum([len(c) - rest + 1 for *_, (_, c) in held])
                 cuts = np.searchsorted(again, ends)
-                for (_, (doc, start), context), low, high, end in zip(held, np.r_[0, cuts[:-1]].tolist(), cuts.tolist(), ends.tolist(), strict=True):
+                for (_, (doc, start), (_, context)), low, high, end in zip(held, np.r_[0, cuts[:-1]].tolist(), cuts.tolist(), ends.tolist(), strict=True):
                     if low < high:
-                        base = start - (end - (len(context) - width + 1))
+                        base = start - (end - (len(context) - rest + 1))
                         found += [(doc, a, b) for a, b in _spans(again[low:high] + base, width)]
             held.clear()
             size = 0
@@ -219,7 +226,7 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
 
         for batch in batches:
             rows = []
-            for anchor, doc, start, end, context in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for anchor, doc, start, end, gap, context in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if context is None:
                     rows.append((doc, start, end))
                     continue
@@ -228,7 +235,7 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
                     now = anchor
                     if size > SORTED:
                         rows += sort()
-                if group.setdefault(context, (doc, start)) != (doc, start):
+                if group.setdefault((gap, context), (doc, start)) != (doc, start):
                     rows.append((doc, start, end))
             yield out(rows)
         close()
