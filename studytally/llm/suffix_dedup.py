@@ -29,6 +29,8 @@ ANCHOR = 32
 SHALLOW = 4
 #: Suffixes that are sorted at once, and contexts that a task remembers to spot its own repeats.
 SORTED, REMEMBERED = 400_000, 200_000
+#: Characters hashed at once; the arrays then fit a core's cache.
+HASHED = 250_000
 BYTE = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64 - 1, 256, np.uint64)
 
 
@@ -152,7 +154,7 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
     of_doc = T.StructField("doc_id", kind)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_blocks(batches):
+        for ids, texts in text_blocks(batches, HASHED):
             found = [own for *_, own in anchored_runs([t.encode("utf-8", "surrogatepass") for t in texts], width)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(ids, key), pa.ListArray.from_arrays(ends, np.concatenate(found))], ["doc_id", "anchors"])
@@ -164,7 +166,7 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, tuple] = {}
-        for keys, texts in text_blocks(batches):
+        for keys, texts in text_blocks(batches, HASHED):
             raw = [t.encode("utf-8", "surrogatepass") if k["anchors"] else b"" for k, t in zip(keys, texts, strict=True)]
             rows = []
             for at, whole, (starts, counts, places, own) in zip(keys, raw, anchored_runs(raw, width), strict=True):
@@ -182,7 +184,7 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
                         if len(seen) >= REMEMBERED:
                             seen.clear()
                         seen[context] = place
-                        rows.append((anchor, *place, end, gap - start, whole[start:gap] + whole[gap + ANCHOR : end]))
+                        rows.append((anchor, *place, None, gap - start, whole[start:gap] + whole[gap + ANCHOR : end]))
             columns = zip(*rows, strict=True) if rows else [()] * 6
             kinds = [pa.int64(), key, pa.int64(), pa.int64(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
@@ -236,7 +238,7 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
                     if size > SORTED:
                         rows += sort()
                 if group.setdefault((gap, context), (doc, start)) != (doc, start):
-                    rows.append((doc, start, end))
+                    rows.append((doc, start, start + len(context) + ANCHOR))
             yield out(rows)
         close()
         yield out(sort())
