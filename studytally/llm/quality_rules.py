@@ -56,22 +56,23 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     """
     words = F.array_remove(F.split("t", f"[{BREAKS}]+"), "")
     lines = F.filter(F.split("t", "\n"), lambda x: x.rlike(f"[^{BREAKS}]"))
-    split = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("t")).select(
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("t")).select(
         "doc_id",
         words.alias("w"),
         lines.alias("lines"),
         F.length(F.regexp_replace("t", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
     )
+    split = texts.withColumn("hashes", F.transform("w", lambda x: F.xxhash64(x)))
     windows = F.when(
         F.size("w") >= 5,
-        F.transform(F.sequence(F.lit(0), F.size("w") - 5), lambda i: F.xxhash64(*[F.get("w", i + k) for k in range(5)])),
+        F.transform(F.sequence(F.lit(0), F.size("w") - 5), lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(5)])),
     ).otherwise(F.array().cast("array<bigint>"))
     counted = split.select(
         "doc_id",
         "n_symbols",
         F.size("w").cast("long").alias("n_words"),
         F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
-        F.size(F.filter("w", lambda x: F.lower(x).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("w", lambda x: x.isin(*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)))).cast("long").alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         windows.alias("windows"),
@@ -79,9 +80,9 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     # Only texts that repeat a window sort them; equal hashes then stand side by side.
     by_hash = F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
-        F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
+        F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
     )
-    repeated = F.array_sort(
+    repeated = F.sort_array(
         F.transform(
             F.filter(
                 F.transform(
