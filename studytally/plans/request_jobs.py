@@ -42,6 +42,11 @@ def request_filter_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rq.filter_status(*_inputs(spark, tables_dir))
 
 
+def request_then_and_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: entries and minutes kept when it was asked for, and kept now that late entries are in."""
+    return rq.then_and_now(*_inputs(spark, tables_dir))
+
+
 def request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: summary numbers of its kept rows with its own report date."""
     return rq.request_summary(*_inputs(spark, tables_dir))
@@ -265,3 +270,25 @@ SELECT request_id, ts, CAST(hour(ts) * 60 + minute(ts) AS INTEGER) AS minute_of_
 FROM kept WHERE ts IS NOT NULL AND ts <> CAST(CAST(ts AS DATE) AS TIMESTAMP)
 """
 
+
+REQUEST_THEN_AND_NOW_SQL = """
+WITH v AS (
+  SELECT r.*, l.ts, l.activity, l.tag, l.minutes, l.user_id IS NOT NULL AS found, COALESCE(l.logged_at <= r.requested_at, false) AS early
+  FROM report_requests r LEFT JOIN log_entries l USING (user_id)),
+s AS (
+  SELECT request_id, date_min <> date_max AND COALESCE(max(ts) FILTER (early) >= date_max + 1, false) AS range_then,
+    date_min <> date_max AND COALESCE(max(ts) >= date_max + 1, false) AS range_now
+  FROM v GROUP BY request_id, date_min, date_max),
+k AS (
+  SELECT v.*, range_then, range_now, COALESCE(ts BETWEEN date_min AND date_max + 1, false) AS inside,
+    found AND (COALESCE(len(include_activities), 0) = 0 OR COALESCE(list_contains(include_activities, activity), false))
+    AND (COALESCE(len(include_tags), 0) = 0 OR COALESCE(list_contains(include_tags, tag), false))
+    AND NOT COALESCE(list_contains(exclude_activities, activity), false)
+    AND NOT COALESCE(list_contains(exclude_tags, tag), false) AS listed
+  FROM v JOIN s USING (request_id))
+SELECT request_id, user_id, range_then, count(*) FILTER (listed AND early AND (inside OR NOT range_then)) AS entries_then,
+  COALESCE(sum(minutes) FILTER (listed AND early AND (inside OR NOT range_then)), 0)::BIGINT AS minutes_then,
+  range_now, count(*) FILTER (listed AND (inside OR NOT range_now)) AS entries_now,
+  COALESCE(sum(minutes) FILTER (listed AND (inside OR NOT range_now)), 0)::BIGINT AS minutes_now
+FROM k GROUP BY ALL
+"""

@@ -46,7 +46,6 @@ def request_scopes(requests: DataFrame, last: DataFrame) -> DataFrame:
     timestamp -- which holds exactly when ``date_max + 1`` is at most the date
     of that timestamp.  Null lists become empty.
     """
-    empty = F.array().cast("array<string>")
     reaches = F.coalesce(F.date_add("date_max", 1) <= F.col("last_day"), F.lit(False))
     passthrough = [c for c in ("last_ts",) if c in last.columns]
     return requests.join(last, "user_id", "left").select(
@@ -57,13 +56,17 @@ def request_scopes(requests: DataFrame, last: DataFrame) -> DataFrame:
         "date_max",
         *passthrough,
         ((F.col("date_min") != F.col("date_max")) & reaches).alias("applied"),
-        *[
-            F.coalesce(F.col(c), empty).alias(c)
-            for c in ("include_activities", "include_tags", "exclude_activities", "exclude_tags")
-        ],
+        *_chosen_lists(),
     )
 
 
+def _chosen_lists() -> list[Column]:
+    """The include and exclude lists of a request, null as empty."""
+    empty = F.array().cast("array<string>")
+    names = ("include_activities", "include_tags", "exclude_activities", "exclude_tags")
+    return [F.coalesce(F.col(c), empty).alias(c) for c in names]
+
+
 def _listed(values: str, value: str) -> Column:
     return F.coalesce(F.array_contains(F.col(values), F.col(value)), F.lit(False))
 
@@ -122,6 +125,37 @@ def kept_rows(requests: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def then_and_now(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """What each request's filters kept of the rows logged by ``requested_at``, and what they keep of all rows.
+
+    A learner's days, each with the time its first row was logged, tell whether the date range applied;
+    they are one short list per learner. A range that applied then applies now too.
+    """
+    days = log.where(F.col("ts").isNotNull()).groupBy("user_id", F.to_date("ts").alias("day")).agg(F.min("logged_at").alias("seen"))
+    listed = days.groupBy("user_id").agg(F.collect_list(F.struct("day", "seen")).alias("days"))
+    wide, asked = F.col("date_min") != F.col("date_max"), F.col("requested_at")
+    past_end = F.filter("days", lambda d: d["day"] > F.col("date_max"))
+    scopes = requests.join(listed, "user_id", "left").select(
+        "request_id", "user_id", "requested_at", "date_min", "date_max",
+        (wide & F.coalesce(F.exists(past_end, lambda d: d["seen"] <= asked), F.lit(False))).alias("applied"),
+        (wide & F.coalesce(F.size(past_end) > 0, F.lit(False))).alias("range_now"),
+        *_chosen_lists(),
+    )
+    in_range = F.coalesce((F.col("ts") >= midnight(F.col("date_min"))) & (F.col("ts") <= midnight(F.date_add("date_max", 1))), F.lit(False))
+    then = (F.col("logged_at") <= asked) & (~F.col("applied") | in_range)
+    now = ~F.col("range_now") | in_range
+    rows = log.drop("comment").withColumn("_day", F.to_date("ts"))
+    counts = _join_in_scope(scopes, rows, "_day").where(_lists_keep()).groupBy("request_id").agg(
+        F.count_if(then).alias("entries_then"), F.sum(F.when(then, F.col("minutes"))).alias("minutes_then"),
+        F.count_if(now).alias("entries_now"), F.sum(F.when(now, F.col("minutes"))).alias("minutes_now"),
+    )
+    number = {c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts.columns[1:]}
+    return scopes.join(counts, "request_id", "left").select(
+        "request_id", "user_id", F.col("applied").alias("range_then"), number["entries_then"], number["minutes_then"],
+        "range_now", number["entries_now"], number["minutes_now"],
+    )
+
+
 def compact_log(log: DataFrame, keys=("user_id",)) -> DataFrame:
     """One row per learner, day, hour, known-time flag, activity and tag.
 
