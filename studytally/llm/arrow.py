@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import types as T
@@ -11,6 +12,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 #: Characters of text that are worked on at once; a longer single text is a block of its own.
 BLOCK_CHARS = 2_000_000
 
+_kept: dict[str, Any] = {}
+
+
+def kept_in_worker(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, made once in a Python worker for all its tasks; a new ``name`` replaces the old."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch], most: int = BLOCK_CHARS) -> Iterator[tuple[list, list[str]]]:
     """Ids and texts (null as empty) of whole rows, in blocks of about ``most`` characters."""

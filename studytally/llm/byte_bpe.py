@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from studytally.llm.arrow import arrow_type, text_blocks
+from studytally.llm.arrow import arrow_type, kept_in_worker, text_blocks
 
 #: White space as Unicode has it; the class ``\s`` of Python's engines holds four more characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -179,12 +180,13 @@ def encode(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "tex
 
     ``ranks`` is the path of the rank file. Special tokens are ordinary text.
     """
-    tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks))
+    ranked = read_ranks(ranks)
+    tokens, digest = docs.sparkSession.sparkContext.broadcast(ranked), sha256(repr(ranked).encode()).hexdigest()
     kind = docs.select(F.col(doc_id).alias("doc_id")).schema[0].dataType
     key = arrow_type(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokens.value)
+        encoder = kept_in_worker(digest, lambda: Encoder(tokens.value))
         for ids, texts in text_blocks(batches):
             yield pa.RecordBatch.from_arrays([pa.array(ids, key), _lists(encoder.encode(texts), pa.int32())], ["doc_id", "token_ids"])
 
