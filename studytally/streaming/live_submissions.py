@@ -36,11 +36,13 @@ def start(
     posts = reader.parquet(source).dropDuplicates(["submission_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        checked = submissions.validate(batch)
+        # Both tables are written from one reading of the stream.
+        checked = submissions.validate(batch).persist()
         accepted = submissions.normalize(checked.filter(F.col("reject_reason").isNull()))
         rejected = checked.filter(F.col("reject_reason").isNotNull())
         accepted.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        checked.unpersist()
 
     writer = posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     if available_now:
