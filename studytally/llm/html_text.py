@@ -39,6 +39,14 @@ FURNITURE = frozenset(
 )
 PROSE_TAGS = frozenset(("article", "main"))
 PROSE = frozenset("article content post entry story text body main prose".split())
+#: Words of class names that tell what an element has (``has-sidebar``), and what a post is about (``category-reviews``).
+STATES = frozenset("has with without open closed".split())
+TOPICS = frozenset("category tag topic".split())
+COMMENTS = frozenset("comment comments commentlist disqus discussion reply replies respond".split())
+#: What an element can hold: an article, and the title or whole of the main text.
+ARTICLE, TITLE = 1, 2
+#: How much an element speaks for furniture: not at all, by a word that may mean the page around an article, by being a comment, for certain.
+NONE, WORD, COMMENT, CERTAIN = range(4)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Ties between neighbouring blocks, and between the blocks of one element.
 NEAR, SAME = 0.4, 0.6
@@ -46,32 +54,49 @@ NEAR, SAME = 0.4, 0.6
 
 @dataclass
 class Element:
-    """An open element; ``lean`` is above 0 if it and those around it speak for content, below for furniture."""
+    """An element; ``lean`` is above 0 if it and those around it speak for content, below for furniture.
+
+    ``around`` is the number of the element that holds it, ``plain`` counts characters outside links.
+    """
 
     tag: str
     number: int
-    lean: float
+    around: int = 0
     silent: bool = False
     prose: bool = False
+    furniture: int = NONE
+    content: bool = False
+    holds: int = 0
+    plain: int = 0
+    lean: float = 0.0
 
 
 @dataclass
 class Block:
     parent: int
-    lean: float
+    lean: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
 
+def name_words(tag: str, names: dict[str, str | None]) -> set[str]:
+    """The words of an element's class, id and role that say what it is."""
+    tokens = " ".join(names[key] for key in ("class", "id", "role") if names.get(key)).split()
+    other = STATES | TOPICS if tag in PROSE_TAGS or not PROSE.isdisjoint(tokens) else STATES
+    words = [{w.lower() for w in NAME.findall(token)} for token in tokens]
+    return {w for found in words if other.isdisjoint(found) for w in found}
+
+
 class PageReader(HTMLParser):
     """Collects the text blocks of a page; unclosed and misplaced tags are put up with."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", 0, 0.0)]
+        self.open = [Element("", 0)]
+        self.elements = self.open[:]
         self.blocks: list[Block] = []
         self.fresh = True
-        self.links = self.elements = 0
+        self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -85,17 +110,61 @@ class PageReader(HTMLParser):
         if tag in SINGLE and self.open[-1].tag == tag:
             self.open.pop()
         around = self.open[-1]
-        self.elements += 1
-        lean, prose = around.lean, around.prose or tag in PROSE_TAGS
-        words = {w.lower() for key in ("class", "id", "role") if names.get(key) for w in NAME.findall(names[key])}
-        own_header = prose and (tag == "header" or "header" in words)
-        if tag not in ("html", "body") and not own_header and (tag in FURNITURE_TAGS or words & FURNITURE):
-            lean = -6.0
-        elif lean >= 0 and (tag in PROSE_TAGS or words & PROSE and tag != "body"):
-            lean = 4.0
-        self.open.append(Element(tag, self.elements, lean, around.silent or hidden or tag in SILENT, prose))
+        words = name_words(tag, names) if names else set()
+        new = Element(tag, len(self.elements), around.number, around.silent or hidden or tag in SILENT, around.prose or tag in PROSE_TAGS)
+        own_header = new.prose and (tag == "header" or "header" in words)
+        if tag not in ("html", "body"):
+            new.content = tag in PROSE_TAGS or not words.isdisjoint(PROSE)
+            if not own_header and (tag in FURNITURE_TAGS or words & FURNITURE):
+                certain = tag in FURNITURE_TAGS and tag != "form"
+                new.furniture = CERTAIN if certain else COMMENT if words & COMMENTS and "post" not in words else WORD
+        self.elements.append(new)
+        self.open.append(new)
+        if names.get("role") == "main" or names.get("id") in ("content", "main"):
+            self._tell("main")
+        elif tag in PROSE_TAGS or tag in ("h1", "h2"):
+            self._tell(tag)
         self.fresh = True
 
+    def _tell(self, tag: str) -> None:
+        """Note in the open elements that they hold an article or the title of one; an h2 counts from its article on."""
+        holds = ARTICLE | TITLE * (tag == "main") if tag in PROSE_TAGS else TITLE
+        inside = tag != "h2"
+        for element in reversed(self.open):
+            inside = inside or element.tag in PROSE_TAGS
+            if inside:
+                element.holds |= holds
+
+    def weigh(self) -> None:
+        """Set the lean of all elements and blocks, once the whole page is known.
+
+        Navigation, comments and the like are furniture with all they hold. A form, or a furniture word in a
+        name, can also belong to the frame around the main text. It says nothing if most of the page's
+        text lies in it, and little if an article does.
+        """
+        elements = self.elements
+        for block in self.blocks:
+            elements[block.parent].plain += sum(map(len, block.parts)) - block.linked
+        for e in elements[1:]:
+            if e.furniture == COMMENT:
+                e.furniture = WORD if e.holds & TITLE else CERTAIN
+            if elements[e.around].furniture == CERTAIN:
+                e.furniture = CERTAIN
+        for e in reversed(elements[1:]):
+            if e.furniture != CERTAIN:
+                elements[e.around].plain += e.plain
+        for e in elements[1:]:
+            e.lean = elements[e.around].lean
+            frame = e.furniture == WORD and (e.holds or e.tag == "form") and 2 * e.plain >= elements[0].plain
+            if e.furniture == CERTAIN or (e.furniture == WORD and not frame and not e.holds & ARTICLE):
+                e.lean = -6.0
+            elif e.furniture == WORD and not frame:
+                e.lean = min(e.lean, -1.0)
+            elif e.lean >= 0 and e.content:
+                e.lean = 4.0
+        for block in self.blocks:
+            block.lean = elements[block.parent].lean
+
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = 0
@@ -112,7 +181,7 @@ class PageReader(HTMLParser):
         if self.fresh:
             if data.isspace():
                 return
-            self.blocks.append(Block(place.number, place.lean))
+            self.blocks.append(Block(place.number))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         self.blocks[-1].linked += self.links * len(data)
@@ -165,6 +234,7 @@ def main_text(html: str) -> str:
     reader = PageReader()
     reader.feed(html)
     reader.close()
+    reader.weigh()
     found = [(text, block) for block in reader.blocks if (text := " ".join("".join(block.parts).split()))]
     gain, ties, elements = [evidence(text, block) for text, block in found], {}, {}
     if not any(g > 0 for g in gain):

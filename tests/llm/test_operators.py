@@ -181,6 +181,24 @@ def test_main_text_without_furniture(spark):
     assert [len(r.text) for r in html_text.extract(pages).orderBy("page_id").collect()] == [0, 0, 53]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post category-reviews'>{}</article>",
+        "<div class='has-sidebar'><article>{}</article></div>",
+        "<div class='right-sidebar-layout'><article>{}</article><div class='related'><article><p>Another story.</p></article></div></div>",
+        "<div class='sidebar-right'><h1></h1><div class='content'>{}</div></div>",
+        "<form action='/'><nav><a href='/'>Home</a></nav><article>{}</article><footer>Imprint.</footer></form>",
+        "<form><nav><a href='/'>Home</a></nav><div>{}</div></form>",
+        "<article>{}</article><div id='comments'><article class='comment-body'><p>" + "I liked it a lot. " * 40 + "</p></article></div>",
+        "<article>{}</article><aside><article><p>" + "Read this story next. " * 40 + "</p></article></aside>",
+    ],
+)
+def test_furniture_words_around_an_article_do_not_lose_it(page):
+    text = "The river rose in the night and took the old bridge with it, so the village woke up cut in two. " * 2
+    assert html_text.main_text(f"<body>{page.format(f'<p>{text}</p><p>{text}</p>')}</body>") == f"{text.strip()}\n{text.strip()}"
+
+
 def test_classifiers_hold_on_unseen_documents(spark):
     rng = np.random.default_rng(9)
     clean = _texts(7, 200)
