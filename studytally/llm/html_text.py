@@ -48,8 +48,12 @@ ARTICLE, TITLE = 1, 2
 #: How much an element speaks for furniture: not at all, by a word that may mean the page around an article, by being a comment, for certain.
 NONE, WORD, COMMENT, CERTAIN = range(4)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: Ties between neighbouring blocks, and between the blocks of one element.
-NEAR, SAME = 0.4, 0.6
+#: Elements whose text is short and ends without a stop also in an article.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+UNSTOPPED = HEADINGS | frozenset("li dt dd td th caption figcaption".split())
+#: Ties of neighbouring blocks with and without the same closest element around them, and of a block to the elements
+#: around it that hold others too, from the closest on. All ties of a block are less than what a long paragraph weighs.
+NEAR, NEXT, AROUND = 0.4, 0.1, (0.7, 0.3, 0.1)
 
 
 @dataclass
@@ -74,6 +78,7 @@ class Element:
 @dataclass
 class Block:
     parent: int
+    tag: str = ""
     lean: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -181,29 +186,72 @@ class PageReader(HTMLParser):
         if self.fresh:
             if data.isspace():
                 return
-            self.blocks.append(Block(place.number))
+            self.blocks.append(Block(place.number, place.tag))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         self.blocks[-1].linked += self.links * len(data)
 
 
+def mostly_linked(text: str, block: Block) -> bool:
+    return 2 * block.linked > len(text)
+
+
 def evidence(text: str, block: Block) -> float:
-    """Above 0 if the block looks like content: its place, its length, its sentences, few links."""
-    links = block.linked / max(len(text), 1)
-    return block.lean + min(len(text) / 100, 2.0) + (0.5 if text[-1:] in ".!?…:;\"" else -0.5) - 4.0 * (links > 0.5) - 0.5
+    """Above 0 if the block looks like content: its place, its length, its sentences, few links.
+
+    Articles hold lists of links too, and headings that link to their own page, so links say less there.
+    """
+    stop = 0.5 if text[-1:] in ".!?…:;\"" else 0.0 if block.tag in UNSTOPPED else -0.5
+    links = 0.0
+    if mostly_linked(text, block):
+        links = 2.0 if block.lean > 0 else 0.5 if block.tag in HEADINGS else 4.0
+    return block.lean + min(len(text) / 100, 2.0) + stop - links - 0.5
+
+
+def elements_around(found: list[tuple[str, Block]], elements: list[Element]) -> Iterator[list[int]]:
+    """For each block the closest elements around it that hold others too, as far as their lean is that of the block."""
+    held = [0] * len(elements)
+    for _, block in found:
+        held[block.parent] += 1
+    for e in reversed(elements[1:]):
+        held[e.around] += held[e.number]
+    for _, block in found:
+        at, before, around = elements[block.parent], 1, []
+        while at.lean == block.lean and len(around) < len(AROUND):
+            if held[at.number] > before:
+                around.append(at.number)
+                before = held[at.number]
+            if not at.number:
+                break
+            at = elements[at.around]
+        yield around
 
 
 def minimum_cut(gain: list[float], ties: dict[tuple[int, int], float]) -> list[bool]:
     """True for the nodes on the source's side of the cheapest cut.
 
     A node with ``gain`` above 0 is tied to the source by that much, others to the sink; ``ties``
-    join two nodes. Flow is sent along shortest paths until none is left.
+    join two nodes. Nodes that outweigh all their ties are settled first and pass them on to their
+    neighbours; between the others, flow is sent along shortest paths until none is left.
     """
     room: list[dict[int, float]] = [{} for _ in gain]
     for (a, b), size in ties.items():
         room[a][b] = room[a].get(b, 0) + size
         room[b][a] = room[b].get(a, 0) + size
-    left = list(gain)
+    left, bound = list(gain), [sum(ties_of.values()) for ties_of in room]
+    settled: dict[int, bool] = {}
+    waiting = list(range(len(gain)))
+    while waiting:
+        at = waiting.pop()
+        if at in settled or abs(left[at]) <= bound[at] + 1e-9:
+            continue
+        settled[at] = left[at] > 0
+        for to, size in room[at].items():
+            left[to] += size if settled[at] else -size
+            bound[to] -= size
+            del room[to][at]
+            waiting.append(to)
+        room[at], left[at] = {}, 0.0
     while True:
         came = {k: k for k, g in enumerate(left) if g > 1e-9}
         queue, end = deque(came), None
@@ -217,7 +265,7 @@ def minimum_cut(gain: list[float], ties: dict[tuple[int, int], float]) -> list[b
                         break
                     queue.append(to)
         if end is None:
-            return [k in came for k in range(len(gain))]
+            return [settled.get(k, k in came) for k in range(len(gain))]
         path = [end]
         while came[path[-1]] != path[-1]:
             path.append(came[path[-1]])
@@ -236,17 +284,23 @@ def main_text(html: str) -> str:
     reader.close()
     reader.weigh()
     found = [(text, block) for block in reader.blocks if (text := " ".join("".join(block.parts).split()))]
-    gain, ties, elements = [evidence(text, block) for text, block in found], {}, {}
+    gain = [evidence(text, block) for text, block in found]
     if not any(g > 0 for g in gain):
         return ""
-    for k, (_, block) in enumerate(found):
+    # An element is a node of its own that ties its blocks together.
+    ties: dict[tuple[int, int], float] = {}
+    nodes: dict[int, int] = {}
+    last: list[int] = []
+    for k, ((text, block), around) in enumerate(zip(found, elements_around(found, reader.elements), strict=True)):
         if k:
-            ties[k - 1, k] = NEAR
-        # An element is a node of its own that ties its blocks together.
-        if block.parent not in elements:
-            elements[block.parent] = len(gain)
-            gain.append(0.0)
-        ties[k, elements[block.parent]] = SAME
+            ties[k - 1, k] = NEAR if around[:1] == last[:1] else NEXT
+        last = around
+        # Menus do not speak for what is around them.
+        if mostly_linked(text, block):
+            around = around[: block.tag in HEADINGS]
+        for element, size in zip(around, AROUND, strict=False):
+            ties[k, nodes.setdefault(element, len(found) + len(nodes))] = size
+    gain += [0.0] * len(nodes)
     content = minimum_cut(gain, ties)
     return "\n".join(text for (text, _), keep in zip(found, content, strict=False) if keep)
 

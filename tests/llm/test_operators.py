@@ -199,6 +199,41 @@ def test_furniture_words_around_an_article_do_not_lose_it(page):
     assert html_text.main_text(f"<body>{page.format(f'<p>{text}</p><p>{text}</p>')}</body>") == f"{text.strip()}\n{text.strip()}"
 
 
+MENU = "<div><ul>" + "<li><a href='/'>Some page</a></li>" * 30 + "</ul></div>"
+
+
+@pytest.mark.parametrize(
+    ("page", "lines"),
+    [
+        ("<article><h1><a href='/1'>My first post</a></h1><p>{}</p></article>", ["My first post", "{}"]),
+        ("<article><h1><a href='/1'>My first post</a></h1></article>", ["My first post"]),
+        ("<article><p>{}</p><ul><li><a href='/a'>Bridges</a></li><li><a href='/b'>Old ferries</a></li></ul></article>", ["{}", "Bridges", "Old ferries"]),
+        ("<div><h1>My post</h1><p>{}</p><h2>Later</h2><p>{}</p><ul><li>Rope</li><li>Planks</li></ul><p>{}</p></div>", ["My post", "{}", "Later", "{}", "Rope", "Planks", "{}"]),
+        ("<h1>My post</h1><p>{}</p><p>{}</p>", ["My post", "{}", "{}"]),
+        ("<div><h2><a href='/1'>My post</a></h2><p>{}</p><p>{}</p></div>", ["My post", "{}", "{}"]),
+    ],
+)
+@pytest.mark.parametrize("menu", ["", MENU, f"<nav>{MENU}</nav>"])
+def test_short_blocks_stay_with_the_text_around_them(page, lines, menu):
+    text = "The river rose in the night and took the old bridge with it, so the village woke up cut in two."
+    page = f"<body>{menu}{page}<div><a href='/imprint'>Imprint</a></div></body>"
+    assert html_text.main_text(page.replace("{}", text)).split("\n") == [line.replace("{}", text) for line in lines]
+
+
+def test_cut_is_the_cheapest_of_all():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        n = int(rng.integers(1, 8))
+        gain = rng.normal(size=n).tolist()
+        ties = {(a, b): float(rng.random()) for a in range(n) for b in range(a + 1, n) if rng.random() < 0.6}
+
+        def cost(side, gain=gain, ties=ties):
+            return sum(abs(g) for g, s in zip(gain, side, strict=True) if (g > 0) != s) + sum(t for (a, b), t in ties.items() if side[a] != side[b])
+
+        least = min(cost([bool(k >> i & 1) for i in range(n)]) for k in range(1 << n))
+        assert cost(html_text.minimum_cut(gain, ties)) == pytest.approx(least)
+
+
 def test_classifiers_hold_on_unseen_documents(spark):
     rng = np.random.default_rng(9)
     clean = _texts(7, 200)
