@@ -24,6 +24,12 @@ def _chosen(rows: DataFrame, keep: str) -> DataFrame:
     return rows.select("doc_id", F.explode(F.when(F.expr(keep), F.array(F.lit(True))))).select("doc_id.*")
 
 
+def _with_row_id(docs: DataFrame) -> DataFrame:
+    """The documents with ``row_id``: their id, or a hash of the row if it has none, so that equal rows share one."""
+    kind = docs.schema["doc_id"].dataType
+    return docs.withColumn("row_id", F.coalesce("doc_id", F.xxhash64(*docs.columns).cast(kind)))
+
+
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that break no quality rule."""
     rows = docs.select(F.struct("*").alias("row"), "text")
@@ -38,19 +44,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    linked = ngram_join.link_documents(docs, percent=80, size=5)
-    return docs.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group that shares 80 % of its five-word shingles.
+
+    Of equal rows one stays. Documents without an id are compared like the others.
+    """
+    rows = _with_row_id(docs)
+    linked = ngram_join.link_documents(rows, percent=80, size=5, doc_id="row_id")
+    return rows.join(linked.where("doc_id = component_id").select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").distinct().select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages of 100 bytes or more that an earlier one holds; emptied ones go.
 
     What a cut leaves of a character goes too, with any replacement characters. ``n_chars`` is the length of the new text.
+    Of equal rows one stays. Documents without an id are cut like the others.
     """
-    cut = suffix_dedup.remove_repeats(docs).where(F.length("kept") > 0).select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("kept"))
+    rows = _with_row_id(docs)
+    cut = suffix_dedup.remove_repeats(rows, doc_id="row_id").where(F.length("kept") > 0).select(F.col("doc_id").alias("row_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("kept")).distinct()
     text = F.replace("kept", F.lit("\ufffd"), F.lit(""))
-    return docs.drop("text", "n_chars").join(cut, "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return rows.drop("text", "n_chars").distinct().join(cut, "row_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
