@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 #: White space that separates words, as a character class.
 BREAKS = r"\x20\x09-\x0D"
 
-#: Function words of English, German, French and Spanish.
+#: Function words of languages in Latin script: English, German, French and Spanish; Italian, Portuguese, Dutch,
+#: Scandinavian and Slavic ones; Romanian, Hungarian, Finnish, Turkish, Indonesian and Vietnamese.
 STOP_WORDS = (
     "the", "and", "of", "to", "in", "is", "that", "for", "it", "with", "as", "was", "on", "are", "by", "this", "be",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "nicht", "ein", "eine", "im", "für", "auf",
     "le", "la", "les", "et", "des", "du", "un", "une", "est", "que", "qui", "dans", "pour", "pas", "sur",
     "el", "los", "las", "y", "en", "de", "del", "por", "con", "una", "para", "su", "al", "no", "se",
+    "il", "di", "che", "non", "per", "sono", "della", "gli", "não", "uma", "os", "do", "da", "em", "com", "het", "een", "van", "dat", "niet", "voor",
+    "och", "att", "det", "som", "för", "är", "på", "og", "ikke", "til", "af", "się", "nie", "na", "jest", "że", "je", "su", "pro", "jako",
+    "și", "să", "este", "cu", "nu", "az", "és", "hogy", "nem", "egy", "ja", "ei", "että", "oli", "ve", "bir", "bu", "için", "ile",
+    "yang", "dan", "untuk", "dengan", "ini", "và", "của", "là", "có", "không", "được",
 )
 
 
@@ -27,7 +32,8 @@ STOP_WORDS = (
 class Rule:
     """Reject a text whose ``measure`` lies outside ``least`` to ``most``.
 
-    The rule holds only for texts of at least ``from_words`` words; ratios of shorter ones say little.
+    The rule holds only for texts of at least ``from_words`` words; ratios of shorter ones say little. With
+    ``latin`` it passes texts of which a quarter or more are letters of other scripts.
     """
 
     name: str
@@ -35,13 +41,14 @@ class Rule:
     least: float | None = None
     most: float | None = None
     from_words: int = 0
+    latin: bool = False
 
 
 #: Ratios are per word, but for duplicate lines, which are per line with a word.
 RULES = (
     Rule("mean_word_length", "chars_per_word", least=2, most=25),
     Rule("symbols", "symbols_per_word", most=0.3),
-    Rule("stop_words", "stop_words_per_word", least=0.02, from_words=100),
+    Rule("stop_words", "stop_words_per_word", least=0.02, from_words=100, latin=True),
     Rule("duplicate_lines", "dup_lines_per_line", most=0.5, from_words=100),
 )
 
@@ -50,7 +57,7 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     """Counts per document, as ``doc_id`` and the columns named below; all are 0 for null or empty text.
 
     ``n_words``; ``word_chars``: code points in words; ``n_symbols``: characters of ``#*$%&|<>``;
-    ``n_stop_words``; ``n_lines``: lines with a word; ``n_dup_lines``: such lines equal to an earlier
+    ``n_other_letters``: letters of other scripts than Latin; ``n_stop_words``; ``n_lines``: lines with a word; ``n_dup_lines``: such lines equal to an earlier
     one; ``n_repeat_words``: words in five-word windows that occur twice or more in the text, the
     first occurrence included. Windows are compared by a 64-bit hash within one text.
     """
@@ -61,6 +68,7 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
         words.alias("w"),
         lines.alias("lines"),
         F.length(F.regexp_replace("t", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace("t", r"[\x00-\u024F\P{L}\p{IsLatin}]+", "")).cast("long").alias("n_other_letters"),
     )
     split = texts.withColumn("hashes", F.transform("w", lambda x: F.xxhash64(x)))
     windows = F.when(
@@ -70,6 +78,7 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     counted = split.select(
         "doc_id",
         "n_symbols",
+        "n_other_letters",
         F.size("w").cast("long").alias("n_words"),
         F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
         F.size(F.filter("w", lambda x: x.isin(*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)))).cast("long").alias("n_stop_words"),
@@ -131,6 +140,8 @@ def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:
             bad = bad | (value < rule.least)
         if rule.most is not None:
             bad = bad | (value > rule.most)
+        if rule.latin:
+            bad = bad & (4 * F.col("n_other_letters") < F.col("word_chars"))
         broken.append(F.when(bad & (F.col("n_words") >= rule.from_words), F.lit(rule.name)))
     return F.array_compact(F.array(*broken))
 
@@ -140,6 +151,8 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str = "doc_i
 
     ``base_failed``: under 10 words, or over a fifth of the words in repeated five-word windows (so
     null and empty texts fail). ``failed_rules``: names of the broken rules. ``kept``: neither.
+    The rule on stop words judges languages in Latin script. Those that STOP_WORDS does not cover can break it;
+    texts in other scripts cannot.
     """
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (

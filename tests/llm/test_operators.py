@@ -104,6 +104,20 @@ def test_quality_rules_count_right(docs, rows, none):
     assert quality_rules.judge(none).count() == 0
 
 
+def test_stop_words_reject_no_other_language(spark):
+    rng = np.random.default_rng(4)
+    words = {
+        "Russian": "река ночью поднялась унесла старый мост деревня проснулась разделённой надвое утром люди искали лодку",
+        "Greek": "ποτάμι νύχτα φούσκωσε πήρε παλιά γέφυρα χωριό ξύπνησε κομμένο πρωί άνθρωποι έψαχναν βάρκα",
+        "Arabic": "ارتفع النهر ليلا وأخذ الجسر القديم فاستيقظت القرية مقسومة صباحا بحث الناس قارب",
+        "Polish": "rzeka nocą wezbrała zabrała stary most wieś obudziła się nie jest na ludzie szukali łodzi",
+        "no language": "qarto vimple dosk ranturi belk ostrime fandol grusk teplin warbo zintar molkep",
+    }
+    texts = [(name, " ".join(rng.choice(found.split(), 150))) for name, found in words.items()]
+    got = quality_rules.judge(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert {r.doc_id for r in got if not r.kept} == {"no language"}
+
+
 def test_similar_documents_are_linked(docs, rows, none):
     sets = {}
     for i, text in rows:
