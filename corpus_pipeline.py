@@ -56,13 +56,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages of 100 bytes or more that an earlier one holds; emptied ones go.
 
-    What a cut leaves of a character goes too, with any replacement characters. ``n_chars`` is the length of the new text.
+    What a cut leaves of a character goes too. ``n_chars`` is the length of the new text.
     Of equal rows one stays. Documents without an id are cut like the others.
     """
     rows = _with_row_id(docs)
-    cut = suffix_dedup.remove_repeats(rows, doc_id="row_id").where(F.length("kept") > 0).select(F.col("doc_id").alias("row_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("kept")).distinct()
-    text = F.replace("kept", F.lit("\ufffd"), F.lit(""))
-    return rows.drop("text", "n_chars").distinct().join(cut, "row_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = suffix_dedup.kept_texts(suffix_dedup.remove_repeats(rows, doc_id="row_id")).where("text <> ''").withColumnRenamed("doc_id", "row_id").distinct()
+    return rows.drop("text", "n_chars").distinct().join(cut, "row_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

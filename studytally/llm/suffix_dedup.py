@@ -140,6 +140,28 @@ def _spans(starts: np.ndarray, width: int) -> list[tuple[int, int]]:
     return list(zip(starts[np.r_[0, breaks + 1]].tolist(), (starts[np.r_[breaks, len(starts) - 1]] + width).tolist(), strict=True))
 
 
+def readable(kept: bytes, spans: list[dict[str, int]]) -> str:
+    """The text in ``kept``, without what is left of characters at the edges of the removed ``spans``."""
+    parts, at, gone = [], 0, 0
+    for span in spans:
+        parts.append(kept[at : span["start"] - gone])
+        at = span["start"] - gone
+        gone += span["end"] - span["start"]
+    return "".join(part.decode("utf-8", "ignore") for part in [*parts, kept[at:]])
+
+
+def kept_texts(cut: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` for each row that ``remove_repeats`` returned; texts without spans are as they were."""
+    kind = cut.schema["doc_id"].dataType
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [readable(kept.as_py(), spans.as_py()) for spans, kept in zip(batch.column(1), batch.column(2), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return cut.select("doc_id", "spans", "kept").mapInArrow(run, T.StructType([T.StructField("doc_id", kind), T.StructField("text", T.StringType())]))
+
+
 def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, ``spans`` and ``kept``.
 

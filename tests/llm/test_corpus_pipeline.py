@@ -49,3 +49,12 @@ def test_passages_are_cut_from_documents_without_id(spark, tables):
     first, second = _prose(1), _prose(2)
     docs = spark.createDataFrame([(1, first, "en", "web", 0), (None, f"{second}{first}", "en", "web", 0)], SCHEMA)
     assert sum(len(r.text) for r in corpus_pipeline.cut_repeated_passages(spark, docs, tables).collect()) == len(first) + len(second)
+
+
+def test_only_broken_characters_go_with_a_passage(spark, tables):
+    # Made-up damaged text: replacement characters that were there before, and a cut through the é.
+    passage = _prose(3)
+    texts = [f"a\ufffdb è{passage}", f"c\ufffdd é{passage}", "no passage \ufffd here"]
+    docs = spark.createDataFrame([(k, text, "en", "web", len(text)) for k, text in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, tables).collect()}
+    assert found == {0: texts[0], 1: "c\ufffdd é", 2: texts[2]}
