@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytally.llm import byte_bpe, html_text, ngram_join, packing, quality_model, quality_rules, suffix_dedup, toxicity, url_rules, vector_dedup
+from studytally.llm import byte_bpe, html_text, ngram_join, packing, quality_model, quality_rules, source_mix, suffix_dedup, term_search, toxicity, url_rules, vector_dedup, whitening
 from studytally.llm.labels import held_out
 
 #: Hosts and paths of pages to keep or leave out, as (host, path, verdict).
@@ -102,3 +102,24 @@ def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The leading 32 whitened components of every embedding, one row each."""
+    found = whitening.whiten(_read(spark, tables, "embeddings"))
+    each = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")))
+    return each.select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"), "col.whitened", "col.explained", "identity_error"
+    )
+
+
+def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words the mix of all sources takes of every document, and its source's target."""
+    docs, spans = source_mix.mix(_read(spark, tables, "documents"))
+    taken = spans.groupBy("row").agg(F.sum("length").alias("taken"))
+    return docs.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def search_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return term_search.search(_read(spark, tables, "documents"), _read(spark, tables, "benchmark"))
