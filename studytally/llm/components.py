@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytally.sources.workspace import shared_root
+from studytally.sources.workspace import run_folder
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """The same rows, computed once and written to the checkpoint folder that all executors share."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint()
+    """The same rows, computed once and written as a table below the checkpoint folder that all executors share."""
+    path = run_folder(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

@@ -23,6 +23,8 @@ from studytally.llm.arrow import arrow_type, text_blocks
 
 #: Elements that never hold visible prose.
 SILENT = frozenset("script style head title noscript template svg math iframe object canvas audio video select textarea button datalist".split())
+#: Elements that a head can hold; any other one ends it, also where its end tag is left out.
+HEAD = frozenset("head title base link meta style script noscript template".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements within a line of text; they neither end a block nor stand for a place on the page.
@@ -104,8 +106,12 @@ class PageReader(HTMLParser):
         self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD:
+            self.open.pop()
         if tag == "a":
             self.links = 1
+        if tag == "hr":
+            self.fresh = True
         if tag == "br" and self.blocks and not self.fresh:
             self.blocks[-1].parts.append(" ")
         names = dict(attrs) if attrs else {}

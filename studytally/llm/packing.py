@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from studytally.llm.arrow import arrow_type, kept_in_worker, text_blocks
+from studytally.llm.arrow import arrow_type, text_blocks
 
-#: Words whose ids a worker remembers; then it starts afresh.
-REMEMBERED = 600_000
+#: Words whose ids a task remembers; then it starts afresh.
+REMEMBERED = 300_000
 #: Sequences that one task can number.
 PER_TASK = 1 << 40
 #: White space to ``str.split`` but not to the tokenizer.
@@ -169,8 +168,7 @@ def pack(
     the tokenizers library whose pre-tokenizer parts text at white space. Repeated rows are packed again.
     """
     with open(tokenizer, encoding="utf-8") as source:
-        content = source.read()
-    definition, digest = docs.sparkSession.sparkContext.broadcast(content), sha256(content.encode()).hexdigest()
+        definition = docs.sparkSession.sparkContext.broadcast(source.read())
     kind = docs.select(F.col(doc_id).alias("doc_id")).schema[0].dataType
     schema = T.StructType.fromDDL(
         "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
@@ -179,7 +177,7 @@ def pack(
     names, key = schema.names, arrow_type(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = kept_in_worker(digest, lambda: WordEncoder(definition.value)), Packer(size)
+        encoder, packer = WordEncoder(definition.value), Packer(size)
         sequence = TaskContext.get().partitionId() * PER_TASK
 
         def finished() -> pa.RecordBatch:

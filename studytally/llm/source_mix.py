@@ -79,7 +79,7 @@ def _placed(docs: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     offsets = lengths.select(F.col("source").alias("of"), F.col("run").alias("nth"), F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
     same = F.col("source").eqNullSafe(F.col("of")) & (F.col("run") == F.col("nth"))
-    return dealt.join(offsets, same).select("row", "doc_id", "source", "size", (F.col("offset") + F.coalesce("before", F.lit(0))).alias("start"))
+    return dealt.join(offsets.hint("merge"), same).select("row", "doc_id", "source", "size", (F.col("offset") + F.coalesce("before", F.lit(0))).alias("start"))
 
 
 def slots(shares: DataFrame, block: int = BLOCK, shard_blocks: int = SHARD_BLOCKS, seed: int = 0) -> DataFrame:
@@ -128,4 +128,5 @@ def mix(
     low, high = F.greatest(start, F.col("nth") * block), F.least(end, (F.col("nth") + 1) * block)
     pieces = cut.select(F.coalesce("source", F.lit("")).alias("of"), F.col("source").isNull().alias("unnamed"), "nth", "row", "doc_id", (low - start).alias("first"), (high - low).alias("length"))
     drawn = slots(shares, block, shard_blocks, seed).withColumn("of", F.coalesce("source", F.lit(""))).withColumn("unnamed", F.col("source").isNull()).withColumnRenamed("block", "nth")
-    return listed, drawn.join(pieces, ["of", "unnamed", "nth"]).select("shard", "source", "slot", "row", "doc_id", "first", "length")
+    # Both sides grow with the corpus, which Spark cannot see before it has cut the rows up.
+    return listed, drawn.join(pieces.hint("merge"), ["of", "unnamed", "nth"]).select("shard", "source", "slot", "row", "doc_id", "first", "length")

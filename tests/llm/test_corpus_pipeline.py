@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -45,6 +46,25 @@ def test_repeated_rows_and_rows_without_id(spark, tables, name, stage):
         assert Counter(map(tuple, found.collect())) == {rows[0]: COPIES[name], rows[1]: 1, rows[2]: COPIES[name], rows[3]: 1}
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:4])
+def test_columns_with_names_of_the_stages_own_stay(spark, tables, name, stage):
+    clashing = ["row", "id", "row_id", "key", "score", "kept", "node", "component"]
+    docs = spark.createDataFrame([(1, _prose(1), "en", "web", 0, *clashing)], f"{SCHEMA}, " + ", ".join(f"{c} string" for c in clashing))
+    found = stage(spark, docs, tables)
+    assert found.columns == docs.columns and [found.first()[c] for c in clashing] == clashing
+
+
+def test_whole_run(spark, tables, tmp_path):
+    texts = [_prose(k) for k in range(5)]
+    rows = [(1, texts[0]), (2, texts[1]), (3, texts[0]), (4, None), (5, ""), (None, texts[2]), (6, f"{texts[3]} {texts[1]}"), (6, f"{texts[3]} {texts[1]}")]
+    docs = spark.createDataFrame([(key, text, None, "web", 0) for key, text in rows], SCHEMA)
+    docs.withColumn("row_id", F.lit("mine")).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{tables}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {1, 2, None, 6}
+    assert sum(r.length for r in packed) == sum({r.doc_id: r.doc_tokens for r in packed}.values())
+
+
 def test_passages_are_cut_from_documents_without_id(spark, tables):
     first, second = _prose(1), _prose(2)
     docs = spark.createDataFrame([(1, first, "en", "web", 0), (None, f"{second}{first}", "en", "web", 0)], SCHEMA)

@@ -195,6 +195,13 @@ def test_main_text_without_furniture(spark):
     assert [len(r.text) for r in html_text.extract(pages).orderBy("page_id").collect()] == [0, 0, 53]
 
 
+def test_left_out_tags_and_rules():
+    text = "A whole sentence of the article, which goes on for a while. " * 4
+    for head in ("<head><title>T</title>", "<head><meta charset=utf-8><title>T</title></head>", "<title>T</title>"):
+        assert html_text.main_text(f"<html>{head}<body><p>{text}<hr>{text}</html>") == f"{text.strip()}\n{text.strip()}"
+        assert html_text.main_text(f"<html>{head}<p>{text}<p>{text}") == f"{text.strip()}\n{text.strip()}"
+
+
 @pytest.mark.parametrize(
     "page",
     [
