@@ -24,10 +24,10 @@ def _chosen(rows: DataFrame, keep: str) -> DataFrame:
     return rows.select("doc_id", F.explode(F.when(F.expr(keep), F.array(F.lit(True))))).select("doc_id.*")
 
 
-def _with_row_id(docs: DataFrame) -> DataFrame:
-    """The documents with ``row_id``: their id, or a hash of the row if it has none, so that equal rows share one."""
+def _identified(docs: DataFrame) -> DataFrame:
+    """``row`` (the whole document), ``text`` and ``id``: its id, or a hash of the row if it has none, so that equal rows share one."""
     kind = docs.schema["doc_id"].dataType
-    return docs.withColumn("row_id", F.coalesce("doc_id", F.xxhash64(*docs.columns).cast(kind)))
+    return docs.select(F.struct("*").alias("row"), "text", F.coalesce("doc_id", F.xxhash64(*docs.columns).cast(kind)).alias("id"))
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -48,9 +48,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
     Of equal rows one stays. Documents without an id are compared like the others.
     """
-    rows = _with_row_id(docs)
-    linked = ngram_join.link_documents(rows, percent=80, size=5, doc_id="row_id")
-    return rows.join(linked.where("doc_id = component_id").select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").distinct().select(docs.columns)
+    rows = _identified(docs)
+    linked = ngram_join.link_documents(rows, percent=80, size=5, doc_id="id")
+    return rows.select("row", "id").join(linked.where("doc_id = component_id").select(F.col("doc_id").alias("id")), "id", "left_semi").distinct().select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -59,9 +59,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
     What a cut leaves of a character goes too. ``n_chars`` is the length of the new text.
     Of equal rows one stays. Documents without an id are cut like the others.
     """
-    rows = _with_row_id(docs)
-    cut = suffix_dedup.kept_texts(suffix_dedup.remove_repeats(rows, doc_id="row_id")).where("text <> ''").withColumnRenamed("doc_id", "row_id").distinct()
-    return rows.drop("text", "n_chars").distinct().join(cut, "row_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows = _identified(docs)
+    cut = suffix_dedup.kept_texts(suffix_dedup.remove_repeats(rows, doc_id="id")).where("text <> ''").withColumnRenamed("doc_id", "id").distinct()
+    others = rows.select("id", F.col("row").dropFields("text", "n_chars").alias("row")).distinct()
+    whole = others.join(cut, "id").select(F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long")).alias("row"))
+    return whole.select("row.*").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
