@@ -16,7 +16,7 @@ ColumnOrName = Column | str
 
 # Shapes a log timestamp may take in text: a bare date, whole seconds, or
 # seconds with one to six fraction digits.
-TS_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+TS_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -181,6 +181,12 @@ def test_target_bands(log):
     assert soft[D(2024, 2, 9)] == "below" and soft[D(2024, 3, 10)] == "below"
 
 
+def test_target_bands_on_a_scale_that_starts_above_zero(spark):
+    days = spark.createDataFrame([(m, 60) for m in (10, 30, 47, 50, 69, 70, 74)], "minutes long, target long").selectExpr("*", "DATE'2024-01-01' AS day")
+    rows = calendar.target_bands(days, lo=20, hi=100, soft=0.25, keys=NOKEY).collect()
+    assert [r.band_soft for r in sorted(rows, key=lambda r: r.minutes)] == ["below", "below", "below", "below", "near", "met", "met"]
+
+
 def test_empty_log_gives_empty_reports(spark):
     empty = edge_log(spark, ids=set())
     assert daily.daily_trend(empty, AS_OF).count() == 0

@@ -35,6 +35,9 @@ def test_odd_bodies(spark):
         (3, f"{HEADER}\r\n"),
         (3, ""),
         (4, f"{HEADER}\nyesterday;cards;4.5;none;\n"),
+        (5, f'{HEADER}\n"2024-01-02\n";cards;5;none;\n'),
+        (5, f'{HEADER}\n2024-01-02;cards;"5\n";none;\n'),
+        (5, f"{HEADER}\n2024-01-02;cards;99999999999999999999;none;\n"),
     ]
     records, status = uploads.check_uploads(_uploads(spark, bodies))
     got = {r.upload_id: (r.reason, r.row_no, r.records) for r in status.collect()}
@@ -45,6 +48,7 @@ def test_odd_bodies(spark):
     assert got[5] == (None, None, 0)
     assert got[6][:2] == ("bad_header", 0)
     assert got[7][:2] == ("bad_timestamp", 1)
+    assert [got[k][:2] for k in (8, 9, 10)] == [("bad_timestamp", 1), ("bad_minutes", 1), ("bad_minutes", 1)]
     rows = {r.row_no: r for r in records.filter("upload_id = 1").collect()}
     assert rows[1].activity == "reading " and rows[1].tag == "NA" and rows[1].comment == 'x;"y"\r\nz'
     assert rows[1].ts == dt.datetime(2024, 1, 1) and rows[1].minutes == 5
