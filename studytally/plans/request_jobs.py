@@ -67,6 +67,11 @@ def request_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rq.request_hierarchy(*_inputs(spark, tables_dir))
 
 
+def request_previous_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: time per activity in its dates, and in the equally long period before."""
+    return rq.previous_period(*_inputs(spark, tables_dir))
+
+
 def request_bucket_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: the page's three bucket charts."""
     return rq.request_bucket_reports(*_inputs(spark, tables_dir))
@@ -292,3 +297,15 @@ SELECT request_id, user_id, range_then, count(*) FILTER (listed AND early AND (i
   COALESCE(sum(minutes) FILTER (listed AND (inside OR NOT range_now)), 0)::BIGINT AS minutes_now
 FROM k GROUP BY ALL
 """
+
+REQUEST_PREVIOUS_PERIOD_SQL = """
+WITH r AS (SELECT *, date_min - (date_max - date_min + 1)::INT AS before FROM report_requests WHERE date_min <= date_max)
+SELECT request_id, e.activity, coalesce(sum(minutes) FILTER (ts::DATE >= date_min), 0)::BIGINT AS minutes,
+  coalesce(sum(minutes) FILTER (ts::DATE < date_min), 0)::BIGINT AS minutes_before,
+  (coalesce(sum(minutes) FILTER (ts::DATE >= date_min), 0) - coalesce(sum(minutes) FILTER (ts::DATE < date_min), 0))::BIGINT AS change
+FROM r JOIN log_entries e ON e.user_id = r.user_id AND ts::DATE BETWEEN before AND date_max
+WHERE e.activity IS NOT NULL AND (coalesce(len(include_activities), 0) = 0 OR list_contains(include_activities, e.activity))
+  AND (coalesce(len(include_tags), 0) = 0 OR coalesce(list_contains(include_tags, e.tag), false))
+  AND NOT coalesce(list_contains(exclude_activities, e.activity), false) AND NOT coalesce(list_contains(exclude_tags, e.tag), false)
+GROUP BY request_id, e.activity
+"""

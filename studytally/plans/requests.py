@@ -23,6 +23,7 @@ from studytally.functions.labels import clock_label, to_hours
 from studytally.functions.timeparts import after_cutoff, is_unknown_time, midnight, minute_of_day
 from studytally.operators import buckets, calendar, cumulative, daily, hierarchy
 from studytally.operators._common import day_range
+from studytally.operators.date_blocks import block_sums, blocks_of_span, everything
 from studytally.operators.filters import drop_special
 from studytally.operators.ranking import number_newest_first
 from studytally.operators.summary import PAGE_WINDOWS, per_day
@@ -196,6 +197,46 @@ def kept_cells(requests: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def _join_blocks(spans: DataFrame, log: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Each row of ``spans`` with its learner's sums by ``keys`` over its ``blocks``, as far as the lists keep them."""
+    sums = block_sums(compact_log(log), ("user_id", *keys), ("entries", "minutes"))
+    # Spread round-robin, so that the join's output is made by many tasks whichever side is broadcast.
+    n = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = spans.select("*", F.explode("blocks").alias("block")).drop("blocks").repartition(n)
+    return asked.join(sums, ["user_id", "block"]).where(_lists_keep())
+
+
+def kept_sums(requests: DataFrame, log: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Each request's kept entries and minutes by ``keys``, from sums over blocks of days.
+
+    For reports that do not tell days apart. A request without a date range reads one block, one with a
+    range a few, however many days it spans. ``keys`` hold ``unknown``, ``activity`` and ``tag``.
+    """
+    last = log.groupBy("user_id").agg(F.max(F.to_date("ts")).alias("last_day"))
+    after = F.date_add("date_max", 1)
+    # The range ends at midnight after its last date; entries without a known time stand at midnight.
+    parts = F.when(F.col("applied"), F.array(
+        F.struct(blocks_of_span(F.col("date_min"), F.col("date_max")).alias("blocks"), F.lit(False).alias("midnight")),
+        F.struct(blocks_of_span(F.greatest("date_min", after), after).alias("blocks"), F.lit(True).alias("midnight")),
+    )).otherwise(F.array(F.struct(everything().alias("blocks"), F.lit(False).alias("midnight"))))
+    spans = request_scopes(requests, last).select("*", F.explode(parts).alias("part")).select("*", "part.*").drop("part")
+    return _join_blocks(spans, log, keys).where("NOT midnight OR unknown").select("request_id", *keys, "entries", "minutes")
+
+
+def previous_period(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Each request's minutes per activity in its dates, in as many days before them, and the change."""
+    first, last = F.col("date_min"), F.col("date_max")
+    before = F.date_sub(first, F.datediff(last, first) + 1)
+    periods = F.array(
+        F.struct(blocks_of_span(first, last).alias("blocks"), F.lit(True).alias("now")),
+        F.struct(blocks_of_span(before, F.date_sub(first, 1)).alias("blocks"), F.lit(False).alias("now")),
+    )
+    spans = requests.where(first <= last).select("request_id", "user_id", *_chosen_lists(), F.explode(periods).alias("period")).select("*", "period.*").drop("period")
+    kept = _join_blocks(spans, log, ("activity", "tag")).where("activity IS NOT NULL")
+    now, then = (F.coalesce(F.sum(F.when(side, F.col("minutes"))), F.lit(0)).cast("bigint") for side in (F.col("now"), ~F.col("now")))
+    return kept.groupBy("request_id", "activity").agg(now.alias("minutes"), then.alias("minutes_before")).withColumn("change", F.col("minutes") - F.col("minutes_before"))
+
+
 def filtered_listing(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Kept rows of each request, numbered newest first (null timestamps last)."""
     return listing_of_rows(kept_rows(requests, log))
@@ -276,16 +317,18 @@ def daily_trend_of_cells(cells: DataFrame, horizon: int = 365, n: int = 7) -> Da
 
 def request_hour_profile(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Entries, minutes and hours per hour of day and activity of each request's known-time rows."""
-    return hour_profile_of_cells(kept_cells(requests, log))
+    return _hour_profile(kept_sums(requests, log.where(F.col("ts").isNotNull()), ("unknown", "hour", "activity", "tag")))
 
 
 def hour_profile_of_cells(cells: DataFrame) -> DataFrame:
     """Per-request hour profile from kept compacted rows."""
-    cells = cells.filter(
-        F.col("day").isNotNull() & ~F.col("unknown") & F.col("activity").isNotNull()
-    )
+    return _hour_profile(cells.filter(F.col("day").isNotNull()))
+
+
+def _hour_profile(cells: DataFrame) -> DataFrame:
     return (
-        cells.groupBy("request_id", F.col("hour").cast("int").alias("hour"), "activity")
+        cells.filter(~F.col("unknown") & F.col("activity").isNotNull())
+        .groupBy("request_id", F.col("hour").cast("int").alias("hour"), "activity")
         .agg(F.sum("entries").alias("entries"), F.coalesce(F.sum("minutes"), F.lit(0)).cast("bigint").alias("minutes"))
         .withColumn("hours", to_hours("minutes"))
     )
@@ -293,7 +336,7 @@ def hour_profile_of_cells(cells: DataFrame) -> DataFrame:
 
 def request_hierarchy(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Total, activity and tag minutes with shares; a request keeping nothing has a 0 total."""
-    return hierarchy_of_cells(kept_cells(requests, log), requests)
+    return hierarchy_of_cells(kept_sums(requests, log, ("unknown", "activity", "tag")), requests)
 
 
 def hierarchy_of_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ CSV_FILE_SCHEMA = T.StructType(
     ]
 )
 
-_COMMON = {
+#: How log files are written and read.
+CSV_OPTIONS = {
     "sep": ";",
     "header": "true",
     "quote": '"',
@@ -54,7 +55,7 @@ def write_log_csv(log: DataFrame, path: str, mode: str = "errorifexists") -> Non
     By default an existing location is an error; pass ``mode="overwrite"`` to
     replace it.
     """
-    log.select(*_to_file_columns(log)).write.mode(mode).options(**_COMMON, emptyValue="", nullValue="").csv(path)
+    log.select(*_to_file_columns(log)).write.mode(mode).options(**CSV_OPTIONS, emptyValue="", nullValue="").csv(path)
 
 
 def export_per_learner(log: DataFrame, path: str) -> None:
@@ -72,7 +73,7 @@ def export_per_learner(log: DataFrame, path: str) -> None:
         .repartitionByRange(n, "user_id", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**_COMMON, emptyValue="", nullValue="")
+        .options(**CSV_OPTIONS, emptyValue="", nullValue="")
         .partitionBy("user_id")
         .csv(path)
     )
@@ -91,7 +92,7 @@ def read_log_csv(spark: SparkSession, path: str, multi_line: bool = True, with_l
         schema = T.StructType(list(schema.fields) + [T.StructField("user_id", T.LongType())])
     df = (
         spark.read.schema(schema)
-        .options(**_COMMON, multiLine=str(multi_line).lower(), mode="FAILFAST")
+        .options(**CSV_OPTIONS, multiLine=str(multi_line).lower(), mode="FAILFAST")
         .csv(path)
     )
     cols = [

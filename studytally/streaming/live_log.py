@@ -53,7 +53,7 @@ class LiveAggregate:
         writer = (
             agg.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(sink))
+            .foreachBatch(batch_writer(sink, self.keys, self.values))
         )
         if available_now:
             writer = writer.trigger(availableNow=True)

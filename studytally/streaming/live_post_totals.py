@@ -29,7 +29,7 @@ def start(
     totals = accepted.groupBy("user_id", F.to_date("ts").alias("day"), "activity").agg(
         F.count("*").alias("posts"), F.sum("minutes").alias("minutes")
     )
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_writer(sink))
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_writer(sink, KEYS, VALUES))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from studytally.operators import daily, hierarchy, summary
+from studytally.operators import buckets, daily, hierarchy, summary
 from studytally.schema import LOG_SCHEMA
-from studytally.streaming import live_log
+from studytally.streaming import changelog, live_log, live_reports
 
 T = dt.datetime
 
@@ -98,3 +98,52 @@ def test_live_posts_store_each_id_once_across_restarts(spark, scratch):
     accepted, _ = submissions.accepted_and_rejected(spark.createDataFrame(first + later, schema))
     assert stored == Counter(tuple(r) for r in accepted.collect())
     assert spark.read.parquet(f"{scratch}/q").count() == 2
+
+
+def test_live_reports_follow_late_entries(spark, scratch):
+    # Made-up entries: the second file holds one before learner 1's first day, which moves all buckets and adds days.
+    files = [
+        [(1, T(2024, 3, 9, 10), "reading", 30, None, None, T(2024, 3, 9, 11)), (1, T(2024, 3, 11), None, 5, None, None, T(2024, 3, 11, 1)), (2, T(2024, 3, 1), "cards", 20, None, None, T(2024, 3, 1, 5))],
+        [(1, T(2024, 3, 3), "cards", 15, None, None, T(2024, 3, 12)), (1, T(2024, 3, 9, 23), "reading", 31, None, None, T(2024, 3, 9, 10)), (3, None, "cards", 9, None, None, T(2024, 3, 12))],
+        [(1, T(2024, 3, 9, 23), "reading", -50, None, None, T(2024, 3, 13)), (2, T(2025, 1, 1), "cards", None, None, None, T(2024, 3, 13))],
+    ]
+    whole, as_of = _batch(spark, [row for rows in files for row in rows]), dt.date(2024, 3, 20)
+    learners = spark.createDataFrame([(1, 60), (2, 20), (4, None)], "user_id long, daily_target_minutes long")
+    jobs = {
+        "trend": (live_reports.trend(as_of, n=3), daily.daily_trend(whole, as_of, n=3)),
+        "buckets": (live_reports.bucket_chart(as_of, n=4), buckets.bucket_totals(whole, as_of, n=4)),
+        "reached": (live_reports.targets_reached(learners), None),
+    }
+    for k, rows in enumerate(files):
+        _land(_batch(spark, rows), f"{scratch}/landing/{k}")
+        for name, (job, _) in jobs.items():
+            job.start(spark, f"{scratch}/landing/*", f"{scratch}/{name}", f"{scratch}/{name}-ckpt", files_per_batch=1, merge_every=2).awaitTermination()
+    for name, (job, wanted) in jobs.items():
+        found = Counter(map(tuple, job.read(spark, f"{scratch}/{name}").collect()))
+        if wanted is not None:
+            assert found == Counter(map(tuple, wanted.select(*job.keys, *job.values).collect())), name
+        else:
+            assert found == {(1, dt.date(2024, 3, 9), 60, T(2024, 3, 9, 11), 61): 1, (2, dt.date(2024, 3, 1), 20, T(2024, 3, 1, 5), 20): 1}
+    # The last file changes one day of learner 1: only the means that hold the day are written again.
+    written = spark.read.parquet(f"{scratch}/trend/report/batch_id=2").where("user_id = 1").collect()
+    assert {r.day.day for r in written} == {9, 10, 11}
+
+
+def test_merged_batches_read_like_all_batches(spark, scratch):
+    write = changelog.batch_writer(scratch, ("k",), ("v",), every=3)
+    latest = {}
+    for n in range(8):
+        rows = [(k, 100 * n + k) for k in range(n, n + 3)]
+        latest.update(rows)
+        write(spark.createDataFrame(rows, "k long, v long"), n)
+        write(spark.createDataFrame(rows, "k long, v long"), n)
+        assert {r.k: r.v for r in changelog.read_latest(spark, scratch, ("k",), ("v",)).collect()} == latest
+    # A merge that was stopped halfway has no mark of success and is not read.
+    half = spark.createDataFrame([(1, -1)], "k long, v long").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    half.parquet(f"{scratch}/_compacted/upto=7")
+    now = changelog.read_latest(spark, scratch, ("k",), ("v",))
+    assert {r.k: r.v for r in now.collect()} == latest
+    assert {name.split("/")[-2] for name in now.inputFiles()} == {"upto=5", "batch_id=6", "batch_id=7"}
+    changelog.merge_batches(spark, scratch, ("k",), ("v",), 7)
+    now = changelog.read_latest(spark, scratch, ("k",), ("v",))
+    assert {r.k: r.v for r in now.collect()} == latest and {name.split("/")[-2] for name in now.inputFiles()} == {"upto=7"}
