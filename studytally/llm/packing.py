@@ -23,6 +23,8 @@ from studytally.llm.arrow import arrow_type, text_blocks
 
 #: Words whose ids a task remembers; then it starts afresh.
 REMEMBERED = 300_000
+#: Words that the tokenizer gets at once, as what it returns takes a hundred times their size, and characters of text worked on at once.
+NEW_WORDS, CHARS = 2000, 500_000
 #: Sequences that one task can number.
 PER_TASK = 1 << 40
 #: White space to ``str.split`` but not to the tokenizer.
@@ -137,8 +139,11 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        ids = []
+        for k in range(0, len(texts), NEW_WORDS):
+            found = self.tokenizer.encode_batch_fast(texts[k : k + NEW_WORDS], add_special_tokens=False)
+            ids += [np.array(x.ids, "<u4").tobytes() for x in found]
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -195,7 +200,7 @@ def pack(
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
         end = np.array([end_id], "<u4").tobytes()
-        for keys, texts in text_blocks(batches):
+        for keys, texts in text_blocks(batches, CHARS):
             for doc, raw in zip(keys, encoder.encode(texts), strict=True):
                 ids = np.frombuffer(raw + end, "<u4")
                 packer.add((doc, len(ids)), ids)
