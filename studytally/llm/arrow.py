@@ -26,6 +26,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], most: int = BLOCK_CHARS) -> I
                 ids, texts, size = [], [], 0
         if ids:
             yield ids, texts
+    # Python workers wait for further tasks; memory that this one has done with goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_type(kind: T.DataType) -> pa.DataType:
