@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytally.operators import peers
 from studytally.operators.ranking import newest_first as _newest_first
 from studytally.plans import requests as rq
 from studytally.sources.tables import read_log, read_table
@@ -72,6 +73,18 @@ def request_previous_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rq.previous_period(*_inputs(spark, tables_dir))
 
 
+def request_peer_estimates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per request: estimates of how many learners studied in its dates and how long their days were.
+
+    The summaries behind them are written to ``period_summaries`` under ``out_dir`` (a new run folder by
+    default). ``peers.period_estimates`` answers further periods from that table, without the log.
+    """
+    requests, log = _inputs(spark, tables_dir)
+    path = f"{out_dir or run_folder(spark, 'request_peer_estimates')}/period_summaries"
+    peers.period_summaries(log).write.mode("overwrite").parquet(path)
+    return peers.period_estimates(requests, spark.read.parquet(path)).select("request_id", "days", "learners_est", "p50", "p90")
+
+
 def request_bucket_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: the page's three bucket charts."""
     return rq.request_bucket_reports(*_inputs(spark, tables_dir))
