@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -12,6 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 BLOCK_CHARS = 2_000_000
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the machine, as Python workers stay and wait for further tasks."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library holds freed memory back, and only it has this function.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], most: int = BLOCK_CHARS) -> Iterator[tuple[list, list[str]]]:
     """Ids and texts (null as empty) of whole rows, in blocks of about ``most`` characters."""
     for batch in batches:
@@ -26,8 +35,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], most: int = BLOCK_CHARS) -> I
                 ids, texts, size = [], [], 0
         if ids:
             yield ids, texts
-    # Python workers wait for further tasks; memory that this one has done with goes back to the machine.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def arrow_type(kind: T.DataType) -> pa.DataType:

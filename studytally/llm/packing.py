@@ -7,6 +7,7 @@ Each task packs its own documents as they come; nothing is shuffled.
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from studytally.llm.arrow import arrow_type, text_blocks
+from studytally.llm.arrow import arrow_type, release_memory, text_blocks
 
 #: Words whose ids a task remembers; then it starts afresh.
 REMEMBERED = 300_000
@@ -134,6 +135,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core. Further threads cost time and memory that the other tasks need.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
@@ -205,7 +208,9 @@ def pack(
                 ids = np.frombuffer(raw + end, "<u4")
                 packer.add((doc, len(ids)), ids)
             yield finished()
+        del encoder
         packer.close()
         yield finished()
+        release_memory()
 
     return docs.select(doc_id, text).mapInArrow(run, schema)
