@@ -206,21 +206,45 @@ def _join_blocks(spans: DataFrame, log: DataFrame, keys: tuple[str, ...]) -> Dat
     return asked.join(sums, ["user_id", "block"]).where(_lists_keep())
 
 
-def kept_sums(requests: DataFrame, log: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def _kept_blocks(requests: DataFrame, log: DataFrame, backs: tuple[int, ...] = ()) -> DataFrame:
+    """The blocks of days that each request's date range keeps.
+
+    They come once for the whole range (``back`` null), and once for every number of days in ``backs``: the part of
+    the range after midnight so many days before the report date. ``midnight`` tells which entries of a block
+    count: those at midnight, which stands for an unknown time (true), the others (false), or all (null).
+    """
+    last = log.groupBy("user_id").agg(F.max("ts").alias("last_ts"), F.max(F.to_date("ts")).alias("last_day"))
+    # A request without a date range has no ``begin`` and no ``after``; comparisons below skip them.
+    begin, after = (F.when(F.col("applied"), day) for day in (F.col("date_min"), F.date_add("date_max", 1)))
+    end = F.when(F.col("applied"), F.col("date_max")).otherwise(F.to_date("last_ts"))
+
+    def span(back: int | None, first: Column, last: Column, midnight: bool | None) -> Column:
+        fields = {"back": F.lit(back).cast("int"), "first": first, "last": last, "midnight": F.lit(midnight).cast("boolean")}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    # The range ends at midnight after its last date.
+    spans = [span(None, begin, end, None), span(None, F.greatest(begin, after), after, True)]
+    for back in backs:
+        cut, later = F.date_sub("as_of", back), F.date_sub("as_of", back - 1)
+        spans.append(span(back, F.greatest(begin, later), end, None))
+        spans.append(span(back, F.greatest(begin, cut), F.least(cut, end), False))
+        spans.append(span(back, F.greatest(begin, after, later), after, True))
+    each = request_scopes(requests, last).select("*", F.inline(F.array(*spans)))
+    whole = ~F.col("applied") & F.col("back").isNull() & F.col("midnight").isNull()
+    blocks = F.when(whole, everything()).otherwise(blocks_of_span(F.col("first"), F.col("last")))
+    return each.withColumn("blocks", blocks).drop("first", "last")
+
+
+def kept_sums(requests: DataFrame, log: DataFrame, keys: tuple[str, ...], backs: tuple[int, ...] = ()) -> DataFrame:
     """Each request's kept entries and minutes by ``keys``, from sums over blocks of days.
 
     For reports that do not tell days apart. A request without a date range reads one block, one with a
     range a few, however many days it spans. ``keys`` hold ``unknown``, ``activity`` and ``tag``.
+    Rows with ``back`` null make up the whole range; see :func:`_kept_blocks` for ``backs``.
     """
-    last = log.groupBy("user_id").agg(F.max(F.to_date("ts")).alias("last_day"))
-    after = F.date_add("date_max", 1)
-    # The range ends at midnight after its last date; entries without a known time stand at midnight.
-    parts = F.when(F.col("applied"), F.array(
-        F.struct(blocks_of_span(F.col("date_min"), F.col("date_max")).alias("blocks"), F.lit(False).alias("midnight")),
-        F.struct(blocks_of_span(F.greatest("date_min", after), after).alias("blocks"), F.lit(True).alias("midnight")),
-    )).otherwise(F.array(F.struct(everything().alias("blocks"), F.lit(False).alias("midnight"))))
-    spans = request_scopes(requests, last).select("*", F.explode(parts).alias("part")).select("*", "part.*").drop("part")
-    return _join_blocks(spans, log, keys).where("NOT midnight OR unknown").select("request_id", *keys, "entries", "minutes")
+    counts = F.coalesce(F.col("midnight") == F.col("unknown"), F.lit(True))
+    kept = _join_blocks(_kept_blocks(requests, log, backs), log, keys).where(counts)
+    return kept.select("request_id", *keys, "back", "entries", "minutes", "first_day")
 
 
 def previous_period(requests: DataFrame, log: DataFrame) -> DataFrame:
@@ -252,7 +276,7 @@ def listing_of_rows(rows: DataFrame) -> DataFrame:
 def filter_status(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Whether each request's date range took effect and how many rows it keeps."""
     last = log.groupBy("user_id").agg(F.max("ts").alias("last_ts"), F.max(F.to_date("ts")).alias("last_day"))
-    kept = kept_cells(requests, log).groupBy("request_id").agg(F.sum("entries").alias("_kept"))
+    kept = kept_sums(requests, log, ("unknown", "activity", "tag")).groupBy("request_id").agg(F.sum("entries").alias("_kept"))
     scopes = request_scopes(requests, last)
     return scopes.join(kept, "request_id", "left").select(
         "request_id",
@@ -266,26 +290,30 @@ def filter_status(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 def request_summary(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Entries, total minutes and the three daily averages of each request's kept rows."""
-    return summary_of_cells(kept_cells(requests, log), requests)
+    (w_back, _), (m_back, _) = PAGE_WINDOWS
+    kept = kept_sums(requests, log, ("unknown", "activity", "tag"), (w_back, m_back))
+    return _summary(kept, requests, F.col("back").isNull(), F.col("back") == w_back, F.col("back") == m_back)
 
 
 def summary_of_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Request summaries from kept compacted rows; requests keeping nothing get zeros."""
-    (w_back, w_div), (m_back, m_div) = PAGE_WINDOWS
-
-    def window_sum(back: int) -> Column:
-        return F.coalesce(F.sum(F.when(after_cutoff("ts", F.col("as_of"), back), F.col("minutes"))), F.lit(0))
-
-    agg = cells.groupBy("request_id").agg(
-        F.sum("entries").alias("_entries"),
-        F.sum("minutes").alias("_total"),
-        window_sum(w_back).alias("_w"),
-        window_sum(m_back).alias("_m"),
+    recent = (after_cutoff("ts", F.col("as_of"), back) for back, _ in PAGE_WINDOWS)
+    return _summary(cells.withColumn("first_day", F.col("day")), requests, F.lit(True), *recent)
+
+
+def _summary(kept: DataFrame, requests: DataFrame, whole: Column, week: Column, month: Column) -> DataFrame:
+    """Summaries from sums of kept rows, of which ``whole``, ``week`` and ``month`` pick those of each number."""
+    w_div, m_div = (days for _, days in PAGE_WINDOWS)
+    agg = kept.groupBy("request_id").agg(
+        F.sum(F.when(whole, F.col("entries"))).alias("_entries"),
+        F.sum(F.when(whole, F.col("minutes"))).alias("_total"),
+        F.sum(F.when(week, F.col("minutes"))).alias("_w"),
+        F.sum(F.when(month, F.col("minutes"))).alias("_m"),
         # Earliest kept entry: its day, and whether that day has a midnight
         # (unknown-time) entry, which is then the earliest.  Plain date
         # minimums keep the aggregate hash-based.
-        F.min("day").alias("_first_day"),
-        F.min(F.when(F.col("unknown"), F.col("day"))).alias("_first_unknown_day"),
+        F.min(F.when(whole, F.col("first_day"))).alias("_first_day"),
+        F.min(F.when(whole & F.col("unknown"), F.col("first_day"))).alias("_first_unknown_day"),
     )
     scopes = requests.select("request_id", "user_id", "as_of")
     j = scopes.join(agg, "request_id", "left")
@@ -466,5 +494,5 @@ def page_reports(requests: DataFrame, listing: DataFrame, cells: DataFrame) -> d
 
 def empty_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Requests whose filters keep no rows (the page stops there)."""
-    kept = kept_cells(requests, log).select("request_id").distinct()
+    kept = kept_sums(requests, log, ("unknown", "activity", "tag")).select("request_id").distinct()
     return requests.select("request_id", "user_id").join(kept, "request_id", "left_anti")
