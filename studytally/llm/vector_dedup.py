@@ -4,6 +4,9 @@ Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2t) of ea
 principal axis. Vectors are sorted by the cells of a grid of that width on the leading axes and cut into
 blocks. Only blocks whose bounding boxes come within epsilon meet; within a meeting, intervals of the
 sequence are halved again and again and distant halves are skipped before any product is formed.
+
+Equal vectors lie side by side in the sorted sequence. Each run of them takes one place in a block, with
+the number of its copies, so a large group of copies meets others once and is never compared with itself.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,30 +78,53 @@ def links_between(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float,
 
 
 def _blocks(sorted_rows: DataFrame, axes: dict[int, np.ndarray]) -> DataFrame:
-    """Runs of up to BLOCK sorted vectors of one label and size, with their bounding boxes."""
+    """Up to BLOCK different sorted vectors of one label and size a row, with their bounding boxes.
+
+    ``runs`` numbers the runs of equal vectors, ``counts`` their rows and ``ids`` the first id of each. The
+    further ids of a run are rows of their own, without vectors: up to BLOCK ``ids`` for one of ``runs``.
+    """
+
+    def block(held: list[tuple], counts: list[int], runs: list[int]) -> dict:
+        label, size = held[0][:2]
+        values = np.array([row[3] for row in held], np.float64)
+        places = _unit(values) @ axes[size]
+        found = {"label": label, "size": size, "runs": runs, "counts": counts, "ids": [row[2] for row in held]}
+        return found | {"vectors": values.tobytes(), "low": places.min(0).tolist(), "high": places.max(0).tolist()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
+        counts: list[int] = []
+        copies: list[int] = []
+        # Numbers of runs are unique over all tasks.
+        number = TaskContext.get().partitionId() << 40
 
-        def block() -> pa.RecordBatch:
-            label, size = held[0][:2]
-            values = np.array([row[3] for row in held], np.float64)
-            places = _unit(values) @ axes[size]
-            columns = [label, size, [row[2] for row in held], values.tobytes(), places.min(0).tolist(), places.max(0).tolist()]
-            return pa.RecordBatch.from_pydict(dict(zip(names, ([c] for c in columns), strict=True)), schema=kinds)
+        def give(row: dict) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([row], schema=kinds)
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                same = held and held[-1][:2] == row[:2] and held[-1][3] == row[3]
+                if copies and (not same or len(copies) == BLOCK):
+                    yield give({"runs": [number + len(held) - 1], "ids": copies})
+                    copies = []
+                if same:
+                    counts[-1] += 1
+                    copies.append(row[2])
+                    continue
                 if held and (len(held) == BLOCK or held[0][:2] != row[:2]):
-                    yield block()
-                    held.clear()
+                    yield give(block(held, counts, list(range(number, number + len(held)))))
+                    number += len(held)
+                    held, counts = [], []
                 held.append(row)
+                counts.append(1)
+        if copies:
+            yield give({"runs": [number + len(held) - 1], "ids": copies})
         if held:
-            yield block()
+            yield give(block(held, counts, list(range(number, number + len(held)))))
 
-    names = ["label", "size", "ids", "vectors", "low", "high"]
-    kinds = pa.schema(list(zip(names, [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.float64()), pa.list_(pa.float64())], strict=True)))
-    return sorted_rows.mapInArrow(run, "label long, size int, ids array<long>, vectors binary, low array<double>, high array<double>")
+    longs, doubles = pa.list_(pa.int64()), pa.list_(pa.float64())
+    kinds = pa.schema({"label": pa.int64(), "size": pa.int32(), "runs": longs, "counts": longs, "ids": longs, "vectors": pa.binary(), "low": doubles, "high": doubles})
+    return sorted_rows.mapInArrow(run, "label long, size int, runs array<long>, counts array<long>, ids array<long>, vectors binary, low array<double>, high array<double>")
 
 
 def link_vectors(
@@ -108,8 +135,8 @@ def link_vectors(
     Vectors link if their whole-number labels are equal and not null, they have as many numbers, and their cosine in double
     precision is ``least`` or more. ``n_links`` counts the other vectors linked directly, ``component_id``
     is the smallest id reachable. Null, empty and zero vectors and those with null or non-finite numbers link
-    with nothing. Rows that share an id are one node whose links add up. A meeting of two blocks returns a
-    row per linked vector, never the pairs.
+    with nothing. Equal vectors always link. Rows that share an id are one node whose links add up. A meeting of
+    two blocks returns a row per linked vector, never the pairs.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(label).cast("long").alias("label"), F.col(embedding).cast("array<double>").alias("v"))
@@ -127,34 +154,44 @@ def link_vectors(
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))], ["label", "size", "id", "v", "cell"])
 
     gridded = fit.select("label", F.size("v").alias("size"), "id", "v").mapInArrow(cells, "label long, size int, id long, v array<double>, cell array<int>")
-    order = ["label", "size", "cell", "id"]
-    dealt = gridded.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
-    blocks = settle(_blocks(dealt.select("label", "size", "id", "v"), axes).withColumn("block", F.monotonically_increasing_id()))
+    # The hash brings equal vectors together; the id after it lets several tasks share a large group of them.
+    order = ["label", "size", "cell", "copy", "id"]
+    dealt = gridded.withColumn("copy", F.xxhash64("v")).repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+    written = settle(_blocks(dealt.select("label", "size", "id", "v"), axes).withColumn("block", F.monotonically_increasing_id()))
+    blocks = written.where("vectors IS NOT NULL")
     meetings = block_pairs(blocks, width)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, size, ids, va, other, vb in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for a, b, size, runs, counts, ids, va, other_runs, other_counts, other_ids, vb in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 same = a == b
                 x = _unit(np.frombuffer(va).reshape(-1, size))
                 y = x if same else _unit(np.frombuffer(vb).reshape(-1, size))
-                nodes = np.array(ids if same else ids + other)
-                count, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-                found = [(i, j if same else j + len(ids)) for i, j in links_between(x, y, axes[size], least, same)]
+                if not same:
+                    runs, counts, ids = runs + other_runs, counts + other_counts, ids + other_ids
+                runs, copies, nodes = np.array(runs), np.array(counts), np.array(ids)
+                # The rows of a run link with each other; they are counted where the block meets itself.
+                links, root = copies - 1 if same else np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+                found = [(i, j if same else j + len(x)) for i, j in links_between(x, y, axes[size], least, same)]
                 i, j = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
-                np.add.at(count, i, 1)
-                np.add.at(count, j, 1)
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
                 while (root[i] != root[j]).any():
                     low = np.minimum(root[i], root[j])
                     np.minimum.at(root, i, low)
                     np.minimum.at(root, j, low)
                     root = root[root]
-                hit = np.flatnonzero(count)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[hit], pa.int64()), pa.array(count[hit]), pa.array(nodes[root[hit]], pa.int64())], ["id", "n", "root"])
-
-    x, y = (blocks.select(F.col("block").alias(k), "size", F.col("ids").alias(f"ids_{k}"), F.col("vectors").alias(f"v_{k}")) for k in "ab")
-    paired = meetings.join(x, "a").join(y.drop("size"), "b").select("a", "b", "size", "ids_a", "v_a", "ids_b", "v_b")
-    linked = settle(paired.mapInArrow(meet, "id long, n long, root long"))
+                hit = np.flatnonzero(links)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (runs[hit], nodes[hit], links[hit], nodes[root[hit]])], ["run", "id", "n", "root"])
+
+    parts = ["runs", "counts", "ids", "vectors"]
+    x, y = (blocks.select(F.col("block").alias(k), "size", *(F.col(c).alias(f"{c}_{k}") for c in parts)) for k in "ab")
+    paired = meetings.join(x, "a").join(y.drop("size"), "b").select("a", "b", "size", *(f"{c}_{k}" for k in "ab" for c in parts))
+    linked = settle(paired.mapInArrow(meet, "run long, id long, n long, root long"))
+    # Further rows of a run have the links of its first.
+    by_run = linked.groupBy("run").agg(F.sum("n").alias("n"), F.min("id").alias("root"))
+    copies = settle(written.where("vectors IS NULL").select(F.get("runs", F.lit(0)).alias("run"), F.explode("ids").alias("id")).join(by_run, "run").select("id", "n", "root"))
+    linked = linked.select("id", "n", "root").unionByName(copies)
     counts = linked.groupBy("id").agg(F.sum("n").alias("n_links"))
     groups = components(linked, "id", "root").withColumnRenamed("node", "id")
     return (

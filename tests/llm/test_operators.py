@@ -53,7 +53,9 @@ def none(docs):
 
 def _groups(links: list[tuple[int, int]], nodes: list[int]) -> dict[int, int]:
     root = {n: n for n in nodes}
-    for _ in nodes:
+    before = None
+    while before != root:
+        before = dict(root)
         for a, b in links:
             root[a] = root[b] = min(root[a], root[b])
     return root
@@ -168,6 +170,28 @@ def test_close_vectors_are_linked(spark):
     assert vector_dedup.link_vectors(frame.where("vec_id < 0")).count() == 0
 
 
+def test_many_equal_vectors_count_all_their_links(spark):
+    rng = np.random.default_rng(4)
+    kinds = rng.normal(size=(40, 6))
+    kinds[1] = kinds[0] + 0.05
+    kinds[2] = kinds[0] * 2
+    # Most rows are copies of one vector; the last ones repeat ids of rows before them.
+    chosen = np.where(rng.random(4000) < 0.8, 0, rng.integers(0, 40, 4000))
+    ids = [*rng.permutation(3990).tolist(), *range(10)]
+    unit = kinds / np.linalg.norm(kinds, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    rows_of = np.bincount(chosen, minlength=40)
+    count = Counter()
+    for i, c in zip(ids, chosen, strict=True):
+        count[i] += int(near[c] @ rows_of) - 1
+    first = {c: ids[k] for k, c in reversed(list(enumerate(chosen)))}
+    links = [(i, first[d]) for i, c in zip(ids, chosen, strict=True) for d in np.flatnonzero(near[c]) if d in first]
+    want = _groups([link for link in links if link[0] != link[1]], ids)
+    frame = spark.createDataFrame([(i, 1, kinds[c].tolist()) for i, c in zip(ids, chosen, strict=True)], "vec_id long, label int, embedding array<double>")
+    got = vector_dedup.link_vectors(frame).collect()
+    assert len(got) == 4000 and {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (count[i], want[i]) for i in ids}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 99), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
