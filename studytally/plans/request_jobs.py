@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytally.operators import peers
+from studytally.operators.ranking import day_counts, listing_page
 from studytally.operators.ranking import newest_first as _newest_first
 from studytally.plans import requests as rq
 from studytally.sources.tables import read_log, read_table
@@ -25,6 +26,12 @@ def newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _newest_first(read_log(spark, tables_dir))
 
 
+def first_listing_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each learner's newest 50 entries: the first page of their listing."""
+    log = read_log(spark, tables_dir)
+    return listing_page(log, day_counts(log))
+
+
 def filtered_listing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each request's kept log rows, newest first.
 
@@ -156,6 +163,12 @@ kept AS (
     AND NOT COALESCE(list_contains(s.et, e.tag), false))
 """
 
+FIRST_LISTING_PAGE_SQL = """
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, activity NULLS LAST, minutes NULLS LAST,
+    tag NULLS LAST, comment NULLS LAST) AS position, ts, activity, minutes, tag, comment
+FROM log_entries QUALIFY position <= 50
+"""
+
 REQUEST_FILTER_STATUS_SQL = KEPT_ROWS_SQL + """
 SELECT s.request_id, s.user_id, s.last_ts, s.applied AS date_filter_applied,
   CAST(count(k.request_id) AS BIGINT) AS kept, count(k.request_id) = 0 AS is_empty

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from studytally.operators import approx
-from studytally.operators.ranking import number_newest_first
+from studytally.operators.ranking import day_counts, learner_page, listing_page, number_newest_first
 from studytally.plans import request_jobs
 from studytally.sources.tables import read_log
 
@@ -93,3 +93,24 @@ def test_listing_flags_empty_requests(spark, sf001, scratch):
     status = {r.request_id: r.is_empty for r in request_jobs.request_filter_status(spark, sf001).collect()}
     assert flagged == {k for k, v in status.items() if v}
     assert not flagged & {r.request_id for r in listing.select("request_id").distinct().collect()}
+
+
+def test_pages_make_up_the_listing_and_read_only_their_days(spark, odd, capsys):
+    log = read_log(spark, odd)
+    counts = day_counts(log).cache()
+    user, n = log.groupBy("user_id").count().orderBy(F.desc("count")).first()
+    columns = ["ts", "activity", "minutes", "tag", "comment"]
+    size = n // 3 + 1
+    pages = [learner_page(log, counts, user, page, size) for page in (1, 2, 3, 4)]
+    rows = [page.orderBy("position").collect() for page in pages]
+    assert [r.position for page in rows for r in page] == list(range(1, n + 1)) and not rows[3]
+    whole = [r.ts for r in request_jobs.newest_first(spark, odd).where(F.col("user_id") == user).orderBy("position").collect()]
+    assert [r.ts for page in rows for r in page] == whole
+    assert pages[0].unionByName(pages[1]).unionByName(pages[2]).select(columns).exceptAll(log.where(F.col("user_id") == user).select(columns)).isEmpty()
+    # All learners at once give the same page, and one learner's dates reach the scan.
+    second = listing_page(log, counts, 2, size).where(F.col("user_id") == user)
+    assert second.orderBy("position").collect() == rows[1]
+    pages[0].explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(ts" in plan and "LessThan(ts" in plan
+    counts.unpersist()
