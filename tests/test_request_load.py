@@ -12,6 +12,7 @@ from tests.oracle import same_rows
 
 JOBS = (
     "request_hierarchy",
+    "request_filter_status",
 )
 
 
