@@ -13,6 +13,7 @@ from tests.oracle import same_rows
 JOBS = (
     "request_hierarchy",
     "request_filter_status",
+    "request_previous_period",
 )
 
 
