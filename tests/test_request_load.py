@@ -15,6 +15,7 @@ JOBS = (
     "request_filter_status",
     "request_previous_period",
     "request_hour_profile",
+    "request_summary",
 )
 
 
