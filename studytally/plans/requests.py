@@ -111,7 +111,7 @@ def _join_learners(scopes: DataFrame, rows: DataFrame) -> DataFrame:
 # without a date range carry all of them, and every row carries one besides the
 # number of its own date, so a large learner's rows are spread over them.
 _ALL_DAYS = -(2**31)
-_SPREAD = 16
+_SPREAD = 32
 # Parts of the sums of one block of days.
 _LANES = 32
 
@@ -133,13 +133,13 @@ def _join_in_scope(scopes: DataFrame, table: DataFrame, day: str) -> DataFrame:
     ).otherwise(everything)
     lane = F.pmod(F.hash("ts", "activity", "tag"), F.lit(_SPREAD))
     row_keys = F.array(F.unix_date(F.col(day)), F.lit(_ALL_DAYS) + lane)
-    # The request side is spread round-robin: whichever side the runtime plan
+    # Both sides are dealt explicitly: whichever side the runtime plan
     # broadcasts, the join's output is then produced by many tasks, even when
-    # the request table is a single file or one learner has many requests.
-    n = int(scopes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = scopes.withColumn("_jk", F.explode(request_keys)).repartition(n)
+    # both tables are small or one learner has many requests.
+    on = ("user_id", "_jk")
+    left = scopes.withColumn("_jk", F.explode(request_keys))
     right = table.withColumn("_jk", F.explode(row_keys))
-    return left.join(right, ["user_id", "_jk"]).drop("_jk")
+    return spread(left, on).join(spread(right, on), list(on)).drop("_jk")
 
 
 def kept_rows(requests: DataFrame, log: DataFrame) -> DataFrame:
@@ -218,10 +218,27 @@ def compact_log(log: DataFrame, keys=("user_id",)) -> DataFrame:
     return cells.withColumn("ts", rep)
 
 
-def kept_cells(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """Each request's kept compacted rows (see :func:`compact_log`); those of ordinary learners hold one entry each."""
+def kept_cells(requests: DataFrame, log: DataFrame, by_activity: bool = True) -> DataFrame:
+    """Each request's kept rows by day, known-time flag, activity and tag (see :func:`compact_log`).
+
+    Those of ordinary learners hold one entry each. Without ``by_activity``, the report needs activities and tags
+    only for the lists, so that busy learners' rows are compacted further.
+    """
     ordinary, busy = _by_load(requests, log.select("user_id", "ts", "activity", "minutes", "tag", F.lit(None).cast("string").alias("comment")))
-    return _single_cells(_kept_directly(*ordinary)).unionByName(_kept_compacted(*busy))
+    rows = busy[1] if by_activity else _named_only(*busy)
+    # No report from these cells tells hours apart: one microsecond after midnight stands for all known times.
+    known = midnight(F.to_date("ts")) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.000001))
+    rows = rows.withColumn("ts", F.when(is_unknown_time("ts"), F.col("ts")).otherwise(known))
+    return _single_cells(_kept_directly(*ordinary)).drop("hour").unionByName(_kept_compacted(busy[0], rows))
+
+
+def _named_only(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """The log with null for each activity and tag that no request of its learner lists: the lists treat both alike."""
+    for column, lists in (("activity", ("include_activities", "exclude_activities")), ("tag", ("include_tags", "exclude_tags"))):
+        named = F.explode(F.concat(*(F.coalesce(F.col(c), F.array().cast("array<string>")) for c in lists)))
+        named = requests.select("user_id", named.alias(column)).distinct().withColumn("named", F.lit(True))
+        log = log.join(F.broadcast(named), ["user_id", column], "left").withColumn(column, F.when(F.col("named"), F.col(column))).drop("named")
+    return log
 
 
 def _single_cells(rows: DataFrame) -> DataFrame:
@@ -242,7 +259,7 @@ def _kept_compacted(requests: DataFrame, log: DataFrame) -> DataFrame:
     )
     joined = _join_in_scope(scopes, cells, "day")
     return joined.filter((~F.col("applied") | (lo_ok & hi_ok)) & _lists_keep()).select(
-        "request_id", "user_id", "as_of", "ts", "day", "unknown", "hour", "activity", "tag", "entries", "minutes"
+        "request_id", "user_id", "as_of", "ts", "day", "unknown", "activity", "tag", "entries", "minutes"
     )
 
 
@@ -423,7 +440,7 @@ def _summary(kept: DataFrame, requests: DataFrame, whole: Column, week: Column,
 
 def request_daily_trend(requests: DataFrame, log: DataFrame, horizon: int = 365, n: int = 7) -> DataFrame:
     """Dense daily minutes of each request's kept rows with an ``n``-day rolling mean."""
-    return daily_trend_of_cells(kept_cells(requests, log), horizon, n)
+    return daily_trend_of_cells(kept_cells(requests, log, by_activity=False), horizon, n)
 
 
 def daily_trend_of_cells(cells: DataFrame, horizon: int = 365, n: int = 7) -> DataFrame:
@@ -506,7 +523,7 @@ def cumulative_reports_of_cells(cells: DataFrame) -> DataFrame:
 
 def request_heatmap(requests: DataFrame, log: DataFrame, lo: float = 0, hi: float = 200) -> DataFrame:
     """Calendar cells with intensity for each day the request's kept rows cover."""
-    return heatmap_of_cells(kept_cells(requests, log), lo, hi)
+    return heatmap_of_cells(kept_cells(requests, log, by_activity=False), lo, hi)
 
 
 def heatmap_of_cells(cells: DataFrame, lo: float = 0, hi: float = 200) -> DataFrame:

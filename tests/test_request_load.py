@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from studytally.plans import request_jobs
 from studytally.plans import requests as rq
+from studytally.schema import TABLE_SCHEMAS
 from tests.oracle import same_rows
 
 JOBS = (
@@ -16,13 +22,39 @@ JOBS = (
     "request_previous_period",
     "request_hour_profile",
     "request_summary",
+    "request_daily_trend",
+    "request_bucket_reports",
+    "request_time_points",
 )
 
 
+@pytest.fixture(scope="module")
+def tables(spark) -> str:
+    """Made-up logs of three learners with their requests; the third has few rows."""
+    rng, start = random.Random(5), dt.datetime(2024, 1, 1)
+    entries = []
+    for k in range(400):
+        ts = start + dt.timedelta(days=rng.randrange(90), minutes=rng.choice((0, 0, rng.randrange(1440))))
+        activity, tag = rng.choice(("reading", "Reading", "drama", "news", None)), rng.choice(("none", "grammar", "special case", None))
+        who = 3 if k % 50 == 0 else 1 + k % 2
+        entries.append((who, None if k % 40 == 0 else ts, activity, rng.choice((0, 5, 61, None)), tag, rng.choice(("a", None)), ts + dt.timedelta(rng.randrange(9))))
+    asked = []
+    for k in range(30):
+        low = start.date() + dt.timedelta(rng.randrange(80))
+        lists = [rng.choice(([], None, ["reading"], ["drama", "news"])), rng.choice(([], [], ["none", "grammar"])), rng.choice((None, ["Reading"])), rng.choice(([], ["grammar"]))]
+        asked.append((k, 1 + k % 4, start + dt.timedelta(60), low + dt.timedelta(20), low, low + dt.timedelta(rng.choice((-2, 0, 3, 40))), *lists))
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name, rows in (("log_entries", entries), ("report_requests", asked)):
+        schema = to_arrow_schema(TABLE_SCHEMAS[name])
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*rows, strict=True), schema, strict=True)]
+        pq.write_table(pa.Table.from_arrays(columns, schema=schema), f"{folder}/{name}.parquet")
+    return folder
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_busy_learners_get_the_same_reports(spark, odd, monkeypatch, job):
-    monkeypatch.setattr(rq, "MOST_PAIRS", 20)
-    ok, msg = same_rows(getattr(request_jobs, job)(spark, odd), odd, getattr(request_jobs, f"{job.upper()}_SQL"))
+def test_busy_learners_get_the_same_reports(spark, tables, monkeypatch, job):
+    monkeypatch.setattr(rq, "MOST_PAIRS", 500)
+    ok, msg = same_rows(getattr(request_jobs, job)(spark, tables), tables, getattr(request_jobs, f"{job.upper()}_SQL"))
     assert ok, msg
 
 
