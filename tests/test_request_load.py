@@ -23,6 +23,7 @@ JOBS = (
     "request_hour_profile",
     "request_summary",
     "request_daily_trend",
+    "request_heatmap",
     "request_bucket_reports",
     "request_time_points",
 )
