@@ -71,14 +71,15 @@ def whiten(
     sums = [r.s for r in whole.select(F.posexplode("x")).groupBy("pos").agg(F.sum("col").alias("s")).orderBy("pos").collect()]
 
     deviations = F.transform(F.arrays_zip("x", F.lit(sums).alias("s")), lambda z: z["x"] * n - z["s"])
-    placed = numbered(whole.select("vec_id", deviations.alias("d")), "index")
+    deviated = whole.select("vec_id", deviations.alias("d"))
+    placed = numbered(deviated, "index")
     centred = placed.select("index", array_to_vector(F.transform("d", lambda d: d / F.lit(float(n)))).alias("vector"))
     matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n, size).toBlockMatrix(max(1, BLOCK_NUMBERS // size), size)
     variance, axes = np.linalg.eigh(_scatter(matrix) / n)
     variance, axes = variance[::-1], axes[:, ::-1]
     used = min(components, int((variance > NO_VARIANCE * max(variance[0], 1e-300)).sum()))
     if not used:
-        return placed.select("vec_id", F.lit(n).cast("long").alias("n"), _spread(F.col("d")).alias("deviation"), *(F.array().cast("array<double>").alias(c) for c in ("whitened", "explained")), F.lit(0.0).alias("identity_error"))
+        return deviated.select("vec_id", F.lit(n).cast("long").alias("n"), _spread(F.col("d")).alias("deviation"), *(F.array().cast("array<double>").alias(c) for c in ("whitened", "explained")), F.lit(0.0).alias("identity_error"))
 
     turn = axes[:, :used] / np.sqrt(variance[:used])
     block = spark.sparkContext.parallelize([((0, 0), DenseMatrix(size, used, turn.ravel(order="F")))], 1)
