@@ -33,3 +33,12 @@ def test_pivot_can_be_saved(spark, odd, scratch):
 def test_column_names_differ_beyond_case():
     values = ["Drama", "Hour", "drama", "drama (2)"]
     assert profiles.column_names(values, ["hour"]) == ["Drama", "Hour (2)", "drama (3)", "drama (2)"]
+
+
+def test_wide_rows_are_not_shuffled(spark):
+    log = spark.createDataFrame([(who, 5, name, 1.0) for who in (1, 2) for name in "abcdefgh"], "user_id long, hour int, activity string, hours double")
+    wide = profiles.pivot_activities(log, "hours", list("hgfedcba"))
+    executed = wide._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange hashpartitioning") == 1
+    # Rows as wide as there are activities would be shuffled by a second exchange.
+    assert sorted(map(tuple, wide.collect())) == [(who, 5, *[1.0] * 8) for who in (1, 2)]
