@@ -9,6 +9,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from studytally.plans import request_jobs
@@ -68,3 +69,11 @@ def test_only_learners_with_many_pairs_are_busy(spark, monkeypatch):
     assert sorted(r[0] for r in ordinary[0].select("request_id").collect()) == [1, 2, 5]
     assert sorted(r[0] for r in busy[0].select("request_id").collect()) == [3, 4]
     assert (ordinary[1].count(), busy[1].count()) == (12, 4)
+
+
+def test_tags_of_an_activity_meet_requests_together(spark, tables):
+    requests, log = request_jobs._inputs(spark, tables)
+    met = rq._join_blocks(rq._kept_blocks(requests, log), log, ("unknown", "hour", "activity", "tag"))
+    places = met.groupBy("user_id", "block", "activity").agg(F.count_distinct("lane").alias("lanes"), F.count_distinct("tag").alias("tags"))
+    assert places.where("tags > 1").count() > 0
+    assert places.where("lanes > 1").count() == 0
