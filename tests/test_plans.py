@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from studytally.operators import cumulative
 from studytally.plans import daily_jobs, log_jobs, request_jobs
 
 
@@ -61,3 +64,16 @@ def test_form_post_dedupe_is_hash_based(spark, sf001):
     from studytally.plans import ingest_jobs
 
     assert "SortAggregate" not in _plan(ingest_jobs.validate_submissions(spark, sf001))
+
+
+def test_running_totals_fill_empty_days_without_sorting_them(spark):
+    day = lambda d: dt.datetime(2024, 3, d, 9)
+    rows = [(1, day(2), "a", 5, None), (1, day(5), "a", None, None), (1, day(6), "a", 7, None), (1, day(4), "b", 1, None), (1, day(9), "late", 3, None)]
+    log = spark.createDataFrame(rows, "user_id long, ts timestamp_ntz, activity string, minutes long, tag string")
+    found = cumulative.cumulative_by_activity(log, "2024-03-07")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Window")
+    totals = {"a": [5, 5, 5, 5, 12, 12], "b": [0, 0, 1, 1, 1, 1], "late": [0] * 6}
+    each = {"a": [5, 0, 0, 0, 7, 0], "b": [0, 0, 1, 0, 0, 0], "late": [0] * 6}
+    expected = [(a, dt.date(2024, 3, 2 + k), each[a][k], totals[a][k]) for a in totals for k in range(6)]
+    assert sorted((r.activity, r.day, r.minutes, r.cum_minutes) for r in found.collect()) == expected
