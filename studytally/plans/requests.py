@@ -270,6 +270,8 @@ def _join_blocks(spans: DataFrame, log: DataFrame, keys: tuple[str, ...]) -> Dat
     # A block of many requests has its sums dealt over lanes, each of which meets all of the requests. An activity's
     # tags share a lane, so that reports by activity add them up before anything is moved again.
     sums = sums.withColumn("lane", F.pmod(F.hash("activity"), F.lit(_LANES)))
+    # The few busy learners' requests come from one task or two; they are dealt evenly before they multiply.
+    spans = spans.repartition(int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     asked = spans.select("*", F.explode("blocks").alias("block")).drop("blocks")
     asked = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
     return spread(asked, on).join(spread(sums, on), list(on)).where(_lists_keep())
