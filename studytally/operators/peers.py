@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studytally.operators._common import spread
 from studytally.operators.date_blocks import blocks_of_day, blocks_of_span
 from studytally.operators.daily import daily_totals
 
@@ -25,7 +26,8 @@ def period_summaries(log: DataFrame) -> DataFrame:
     A day of a learner counts once, with all its minutes. Blocks are merged from the summaries of single
     days, so what is spread over the block lengths grows with the calendar and not with the log.
     """
-    single = daily_totals(log).groupBy("day").agg(
+    # Sketches are far larger than a learner's day. So the days are dealt by date, and each date is summarised in one task.
+    single = spread(daily_totals(log), ("day",)).groupBy("day").agg(
         F.count("*").alias("days"),
         F.hll_sketch_agg("user_id", LEARNERS_LOG_K).alias("learners"),
         F.kll_sketch_agg_bigint("minutes", MINUTES_K).alias("minutes"),
@@ -42,10 +44,13 @@ def period_estimates(periods: DataFrame, summaries: DataFrame, first: str = "dat
 
     Both dates count. The percentiles are values that occur. A period without entries, or one that ends before it
     begins or lacks a date, has 0 days and learners and null percentiles. Equal periods are worked out once.
+
+    The summaries, two for each day of the calendar at most, go to every task, where each period is merged on its
+    own. So no sketches of periods are moved, however many are asked for.
     """
-    spans = periods.select(F.col(first).alias("_first"), F.col(last).alias("_last")).distinct()
+    spans = spread(periods.select(F.col(first).alias("_first"), F.col(last).alias("_last")), ("_first", "_last")).distinct()
     parts = spans.select("*", F.explode(blocks_of_span(F.col("_first"), F.col("_last"))).alias("block"))
-    found = parts.join(summaries, "block").groupBy("_first", "_last").agg(*_merged())
+    found = parts.join(F.broadcast(summaries), "block").groupBy("_first", "_last").agg(*_merged())
     figures = found.select(
         "_first",
         "_last",

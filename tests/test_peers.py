@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from bisect import bisect_left, bisect_right
+from itertools import pairwise
 
 import pytest
 
@@ -54,3 +55,12 @@ def test_further_periods_need_no_log(spark, scratch):
             assert tuple(row)[2:] == (0, 0.0, None, None)
         else:
             _check(row, days)
+
+
+def test_sketches_of_periods_stay_where_they_are_merged(spark):
+    log = spark.createDataFrame([(1, dt.datetime(2024, 1, 2, 9), 5)], "user_id long, ts timestamp, minutes long")
+    periods = spark.createDataFrame([(dt.date(2024, 1, 1), dt.date(2024, 1, 9))], "date_min date, date_max date")
+    summaries = peers.period_summaries(log).localCheckpoint()
+    plan = peers.period_estimates(periods, summaries)._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("hll_union_agg" in line for line in plan)
+    assert not [below for line, below in pairwise(plan) if "Exchange" in line and "hll_union_agg" in below]
