@@ -6,6 +6,9 @@ All files, posts and entries here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from studytally.operators import calendar, habits
 from studytally.schema import CSV_HEADER, LOG_SCHEMA, PRESET_SCHEMA
@@ -34,6 +37,13 @@ def test_files_with_mixed_dates_and_broken_files(spark, scratch):
     ]
 
 
+def test_files_are_made_by_many_tasks(spark, scratch):
+    uploads = spark.range(40).select(F.col("id").alias("upload_id"), F.lit(7).alias("user_id"), F.lit(CSV_HEADER).alias("body")).coalesce(1)
+    log_files.store_files(uploads, f"{scratch}/files")
+    names = [path.name for path in Path(f"{scratch}/files").glob("*/*/part-*")]
+    assert len(names) == 40 and len({name[:10] for name in names}) > 1
+
+
 def test_equal_entries_of_several_sources_count_once(spark):
     entry, other = (1, T(2024, 1, 1), "a", 5, None, ""), (1, None, "b", None, "t", None)
     kinds = "user_id long, ts timestamp_ntz, activity string, minutes long, tag string, comment string"
