@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studytally.operators._common import spread
+
 ENTRY = ("user_id", "ts", "activity", "minutes", "tag", "comment")
 #: Copies of one entry that are written from one row.
 _AT_ONCE = 10_000
@@ -22,7 +24,8 @@ def merge_sources(log: DataFrame, posts: DataFrame, uploaded: DataFrame) -> Data
         return rows.select(*[text.get(c, F.col(c)) for c in ENTRY], F.lit(source).alias("source"), upload.alias("upload_id"))
 
     every = entries(log, "log").unionByName(entries(posts, "posts")).unionByName(entries(uploaded, "uploads"))
-    counted = every.groupBy(*ENTRY, "source", "upload_id").agg(F.count("*").alias("n"))
+    # Dealt by entry, the rows move once for both counts.
+    counted = spread(every, ENTRY).groupBy(*ENTRY, "source", "upload_id").agg(F.count("*").alias("n"))
     most = [
         F.coalesce(F.max(F.when(F.col("source") == s, F.col("n"))), F.lit(0)).cast("bigint").alias(f"in_{s}")
         for s in ("log", "posts", "uploads")

@@ -53,6 +53,7 @@ def test_equal_entries_of_several_sources_count_once(spark):
     merged = consolidate.merge_sources(log, posts, uploads)
     assert sorted((r.activity, r.in_log, r.in_posts, r.in_uploads, r.copies) for r in merged.collect()) == [("a", 2, 1, 1, 2), ("b", 0, 0, 3, 3)]
     assert consolidate.full_log(merged).count() == 5
+    assert merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange") == 1
 
 
 def test_time_covered_across_midnight(spark):
