@@ -7,9 +7,13 @@ Each task packs its own documents as they come; nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
+import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from studytally.llm.arrow import arrow_type, release_memory, text_blocks
 
@@ -30,6 +35,9 @@ NEW_WORDS, CHARS = 2000, 500_000
 PER_TASK = 1 << 40
 #: White space to ``str.split`` but not to the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Usual characters of European texts. None joins another when normalised, and Python and the tokenizer agree on their classes and lower case.
+USUAL = "\t\n\r" + "".join(map(chr, [*range(0x20, 0x7F), *range(0xA1, 0x130), *range(0x131, 0x180), *range(0x2010, 0x2028), 0x20AC]))
+UNUSUAL = re.compile(f"[^{re.escape(USUAL)}]")
 #: Change of the sum of squares that no choice can have.
 NEVER = 1 << 60
 
@@ -128,10 +136,52 @@ class Packer:
         return len(piece.ids)
 
 
+def piece_splitter(definition: dict) -> Callable[[str], list[str]] | None:
+    """What parts a text of usual characters into the pieces that the model of this tokenizer gets, before their bytes are spelled out.
+
+    None if the tokenizer does more than to lower the case and to part texts by one pattern.
+    """
+    def steps(part: str, inner: str) -> list[dict]:
+        step = definition.get(part) or {"type": "Sequence", inner: []}
+        return step[inner] if step["type"] == "Sequence" else [step]
+
+    changes = steps("normalizer", "normalizers")
+    spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    if any(step != spaces and step["type"] not in ("NFC", "Lowercase") for step in changes) or not all(t["special"] for t in definition["added_tokens"]):
+        return None
+    match steps("pre_tokenizer", "pretokenizers"):
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            for kind in "LN":
+                members = "".join(c for c in USUAL if unicodedata.category(c)[0] == kind)
+                pattern = pattern.replace(f"\\p{{{kind}}}", members)
+            if re.search(r"\\[^s]|\(", pattern):
+                return None
+            find = re.compile(pattern).findall
+            return (lambda text: find(text.lower())) if any(step["type"] == "Lowercase" for step in changes) else find
+    return None
+
+
+class Pieces(dict):
+    """Little-endian unsigned 32-bit ids of pieces that go to the tokenizer's model whole, worked out when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model, self.spell = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(piece if piece.isascii() else self.spell(piece)[0][0])]
+        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+
 class WordEncoder:
-    """Token ids of whole texts from the remembered ids of their words.
+    """Token ids of whole texts from the remembered ids of their pieces or words.
 
-    The tokenizer never joins what white space parts, so the ids of a text are those of its words.
+    Texts of usual characters are parted by the tokenizer's own pattern, and only new pieces go to its model. Of other texts,
+    new words go through the whole tokenizer. It never joins what white space parts, so the ids of a text are those of its words.
     """
 
     def __init__(self, definition: str):
@@ -140,6 +190,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.split, self.pieces = piece_splitter(json.loads(definition)), Pieces(self.tokenizer)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         ids = []
@@ -150,6 +201,13 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        usual = [self.split is not None and not UNUSUAL.search(text) for text in texts]
+        others = iter(self._by_words([text for text, ok in zip(texts, usual, strict=True) if not ok]))
+        return [b"".join(map(self.pieces.__getitem__, self.split(text))) if ok else next(others) for text, ok in zip(texts, usual, strict=True)]
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         plain = [not any(c in text for c in SEPARATORS) for text in texts]

@@ -182,8 +182,9 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([pa.array(ids, key), pa.ListArray.from_arrays(ends, np.concatenate(found))], ["doc_id", "anchors"])
 
     named = docs.mapInArrow(anchors, T.StructType([of_doc, *T.StructType.fromDDL("anchors array<long>")]))
-    named = named.select("doc_id", F.explode("anchors").alias("anchor"))
-    twice = named.groupBy("anchor").count().where("count > 1").select("anchor")
+    # The count and the join read one shuffle of the anchors, as both take the same rows and columns of it.
+    named = named.select("doc_id", F.explode("anchors").alias("anchor")).where("doc_id IS NOT NULL AND anchor IS NOT NULL").repartition("anchor")
+    twice = named.groupBy("anchor").agg(F.count("doc_id").alias("count")).where("count > 1").select("anchor")
     shared = named.join(twice, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
