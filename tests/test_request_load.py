@@ -26,6 +26,7 @@ JOBS = (
     "request_daily_trend",
     "request_heatmap",
     "request_bucket_reports",
+    "request_cumulative_reports",
     "request_time_points",
 )
 
@@ -77,3 +78,21 @@ def test_tags_of_an_activity_meet_requests_together(spark, tables):
     places = met.groupBy("user_id", "block", "activity").agg(F.count_distinct("lane").alias("lanes"), F.count_distinct("tag").alias("tags"))
     assert places.where("tags > 1").count() > 0
     assert places.where("lanes > 1").count() == 0
+
+
+@pytest.mark.parametrize("job", ["request_bucket_reports"])
+def test_rows_of_a_request_are_not_moved_once_they_met(spark, tables, job):
+    plan = getattr(request_jobs, job)(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert moved
+    assert not [line for line in moved if "hashpartitioning(request_id" in line]
+
+
+def test_equal_lists_are_applied_once_and_requests_dealt_over_parts(spark, monkeypatch):
+    monkeypatch.setattr(rq, "REQUESTS_PER_PART", 2)
+    asked = spark.createDataFrame([(k, 1 + (k > 6), 1) for k in range(8)], "request_id long, user_id long, lists int")
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 1, "b"), (2, 1, "c"), (3, 1, "d")], "user_id long, lists int, activity string")
+    met = rq._join_parts(asked, rows, ("user_id", "lists")).collect()
+    assert sorted((r.request_id, r.activity) for r in met) == sorted([(k, a) for k in range(7) for a in "ab"] + [(7, "c")])
+    assert len({r.part for r in met if r.user_id == 1}) > 1
+    assert all(len({r.part for r in met if r.request_id == k}) == 1 for k in range(8))
