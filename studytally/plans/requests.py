@@ -567,7 +567,7 @@ def cumulative_reports_of_cells(cells: DataFrame, keys: tuple[str, ...] = REQUES
 
 def request_heatmap(requests: DataFrame, log: DataFrame, lo: float = 0, hi: float = 200) -> DataFrame:
     """Calendar cells with intensity for each day the request's kept rows cover."""
-    return _report(requests, log, lambda rows: heatmap_of_cells(_cells(rows), lo, hi))
+    return _report(requests, log, lambda rows: heatmap_of_cells(_cells(rows), lo, hi, PLACED))
 
 
 def heatmap_of_cells(cells: DataFrame, lo: float = 0, hi: float = 200, keys: tuple[str, ...] = REQUEST) -> DataFrame:

@@ -80,7 +80,7 @@ def test_tags_of_an_activity_meet_requests_together(spark, tables):
     assert places.where("lanes > 1").count() == 0
 
 
-@pytest.mark.parametrize("job", ["request_bucket_reports", "request_cumulative_reports"])
+@pytest.mark.parametrize("job", ["request_bucket_reports", "request_cumulative_reports", "request_heatmap"])
 def test_rows_of_a_request_are_not_moved_once_they_met(spark, tables, job):
     plan = getattr(request_jobs, job)(spark, tables)._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
