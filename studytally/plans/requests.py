@@ -22,6 +22,7 @@ repeated under more join keys or added up over blocks of days.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -183,14 +184,10 @@ def then_and_now(requests: DataFrame, log: DataFrame) -> DataFrame:
         (wide & F.coalesce(F.size(past_end) > 0, F.lit(False))).alias("range_now"),
         *_chosen_lists(),
     )
-    in_range = F.coalesce((F.col("ts") >= midnight(F.col("date_min"))) & (F.col("ts") <= midnight(F.date_add("date_max", 1))), F.lit(False))
-    then = (F.col("logged_at") <= asked) & (~F.col("applied") | in_range)
-    now = ~F.col("range_now") | in_range
-    rows = log.drop("comment").withColumn("_day", F.to_date("ts"))
-    counts = _join_in_scope(scopes, rows, "_day").where(_lists_keep()).groupBy("request_id").agg(
-        F.count_if(then).alias("entries_then"), F.sum(F.when(then, F.col("minutes"))).alias("minutes_then"),
-        F.count_if(now).alias("entries_now"), F.sum(F.when(now, F.col("minutes"))).alias("minutes_now"),
-    )
+    ordinary, busy = _by_load(scopes, log.drop("comment"))
+    rows = _join_learners(*ordinary).where(_lists_keep()).select("*", F.lit(1).alias("entries"), (F.col("logged_at") <= asked).alias("early"), F.lit(True).alias("late"))
+    parts = (_counted(rows, ("user_id", "request_id")), *_seen_by_day(*busy))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("request_id").agg(*(F.sum(c).alias(c) for c in parts[0].columns[1:]))
     number = {c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts.columns[1:]}
     return scopes.join(counts, "request_id", "left").select(
         "request_id", "user_id", F.col("applied").alias("range_then"), number["entries_then"], number["minutes_then"],
@@ -198,6 +195,33 @@ def then_and_now(requests: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def _counted(met: DataFrame, placed: tuple[str, ...]) -> DataFrame:
+    """Entries and minutes by request: of rows that are ``early`` if then's date range keeps them, of ``late`` ones if now's does."""
+    in_range = F.coalesce((F.col("ts") >= midnight(F.col("date_min"))) & (F.col("ts") <= midnight(F.date_add("date_max", 1))), F.lit(False))
+    sides = {"then": F.col("early") & (~F.col("applied") | in_range), "now": F.col("late") & (~F.col("range_now") | in_range)}
+    sums = [F.sum(F.when(kept, F.col(c))).alias(f"{c}_{side}") for side, kept in sides.items() for c in ("entries", "minutes")]
+    return met.groupBy(*placed).agg(*sums).select("request_id", *(f"{c}_{side}" for side in sides for c in ("entries", "minutes")))
+
+
+def _seen_by_day(scopes: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counts for busy learners, in two parts that add up.
+
+    Rows are added up by their day and the day they were logged. Only those logged on the day of a request are
+    compared with its time one by one.
+    """
+    asked_on = F.to_date("requested_at")
+    rows = _named_only(scopes, log).withColumn("seen", F.to_date("logged_at"))
+    values = F.sum("entries").alias("entries"), F.sum("minutes").alias("minutes")
+    cells = rows.withColumn("ts", _day_stamp()).groupBy("user_id", "ts", "seen", "activity", "tag").agg(F.count("*").alias("entries"), values[1])
+    chosen, on = _numbered_lists(scopes), ("user_id", "lists")
+    days = _join_parts(chosen, cells, ("user_id",)).where(_lists_keep()).groupBy(*on, "part", "ts", "seen").agg(*values).drop("part")
+    whole = _join_parts(scopes.join(chosen, ["user_id", *_LISTS]).drop(*_LISTS), days, on).withColumns({"early": F.col("seen") < asked_on, "late": F.lit(True)})
+    met = ("user_id", "seen")
+    same_day = spread(rows, met).join(spread(scopes.withColumn("seen", asked_on), met), list(met)).where(_lists_keep())
+    same_day = same_day.withColumns({"entries": F.lit(1), "early": F.col("logged_at") <= F.col("requested_at"), "late": F.lit(False)})
+    return _counted(whole, ("request_id", *on, "part")), _counted(same_day, ("request_id", *met))
+
+
 def compact_log(log: DataFrame, keys=("user_id",)) -> DataFrame:
     """One row per learner, day, hour, known-time flag, activity and tag.
 
@@ -248,11 +272,8 @@ def _kept_days(requests: DataFrame, log: DataFrame, by: tuple[str, ...]) -> Data
     Lists are applied once for all requests of a learner that have the same, and each request then picks its days.
     """
     scopes = request_scopes(requests, last_days(log))
-    number = F.row_number().over(Window.partitionBy("user_id").orderBy(*_LISTS)).alias("lists")
-    chosen = scopes.select("user_id", *_LISTS).distinct().select("*", number)
-    # No report from these sums tells hours apart: one microsecond after midnight stands for all known times.
-    known = midnight(F.to_date("ts")) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.000001))
-    rows = (log if "activity" in by else _named_only(requests, log)).withColumn("ts", F.when(is_unknown_time("ts"), F.col("ts")).otherwise(known))
+    chosen = _numbered_lists(scopes)
+    rows = (log if "activity" in by else _named_only(requests, log)).withColumn("ts", _day_stamp())
     cells = rows.groupBy("user_id", "ts", "activity", "tag").agg(F.sum("minutes").alias("minutes"))
     on = ("user_id", "lists")
     listed = _join_parts(chosen, cells, ("user_id",)).where(_lists_keep()).groupBy(*on, "part", "ts", *by).agg(F.sum("minutes").alias("minutes"))
@@ -261,6 +282,18 @@ def _kept_days(requests: DataFrame, log: DataFrame, by: tuple[str, ...]) -> Data
     return _join_parts(asked, days, on).where(_in_range()).select(*PLACED, "ts", "sums")
 
 
+def _numbered_lists(scopes: DataFrame) -> DataFrame:
+    """The different include and exclude lists of each learner's requests, numbered as ``lists``."""
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy(*_LISTS)).alias("lists")
+    return scopes.select("user_id", *_LISTS).distinct().select("*", number)
+
+
+def _day_stamp() -> Column:
+    """``ts`` without its hour, for sums that do not tell hours apart: one microsecond after midnight stands for all known times."""
+    known = midnight(F.to_date("ts")) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.000001))
+    return F.when(is_unknown_time("ts"), F.col("ts")).otherwise(known)
+
+
 def _join_parts(asked: DataFrame, rows: DataFrame, on: tuple[str, ...]) -> DataFrame:
     """Both tables joined by ``on``; the result lies partitioned by that and ``part``.
 

@@ -28,6 +28,7 @@ JOBS = (
     "request_bucket_reports",
     "request_cumulative_reports",
     "request_time_points",
+    "request_then_and_now",
 )
 
 
@@ -96,3 +97,17 @@ def test_equal_lists_are_applied_once_and_requests_dealt_over_parts(spark, monke
     assert sorted((r.request_id, r.activity) for r in met) == sorted([(k, a) for k in range(7) for a in "ab"] + [(7, "c")])
     assert len({r.part for r in met if r.user_id == 1}) > 1
     assert all(len({r.part for r in met if r.request_id == k}) == 1 for k in range(8))
+
+
+def test_only_rows_logged_on_the_day_of_a_request_meet_it_one_by_one(spark):
+    day = lambda d, hour=0: dt.datetime(2024, 3, d, hour)
+    log = [(1, day(1, 8), day(d, hour), "a", 5, None) for d, hour in ((1, 9), (2, 9), (2, 10), (2, 11), (3, 9)) for _ in range(3)]
+    log = spark.createDataFrame(log, "user_id long, ts timestamp_ntz, logged_at timestamp_ntz, activity string, minutes long, tag string")
+    scopes = spark.createDataFrame(
+        [(7, 1, day(2, 10), day(1).date(), day(1).date(), False, False, [], [], [], [])],
+        "request_id long, user_id long, requested_at timestamp_ntz, date_min date, date_max date, applied boolean, range_now boolean, "
+        + ", ".join(f"{c} array<string>" for c in rq._LISTS),
+    )
+    whole, same_day = (tuple(part.first()) for part in rq._seen_by_day(scopes, log))
+    assert whole == (7, 3, 15, 15, 75)
+    assert same_day == (7, 6, 30, None, None)
