@@ -133,6 +133,21 @@ def test_similar_documents_are_linked(docs, rows, none):
     assert ngram_join.link_documents(none).count() == 0
 
 
+def test_only_texts_of_possible_links_are_moved(spark):
+    rng = np.random.default_rng(8)
+    sets = [np.unique(rng.integers(0, 2**63, 150, np.uint64)) for _ in range(40)]
+    sets += [np.union1d(s[k % 12 :], rng.integers(0, 2**63, k % 12, np.uint64)) for k, s in enumerate(sets)]
+    nodes = spark.createDataFrame([(k, k, len(s), ngram_join.parities(s).tolist()) for k, s in enumerate(sets)], "node long, doc_id long, n long, odd array<long>")
+    pairs = nodes.select("node").crossJoin(nodes.select(nodes["node"].alias("hub"))).where("node < hub")
+    near = {tuple(r) for r in ngram_join._near(pairs, nodes, 85).collect()}
+    shared = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a in range(80) for b in range(a + 1, 80)}
+    links = {(a, b) for (a, b), both in shared.items() if 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both)}
+    assert len(links) >= 40 and links <= near and len(near) <= 45
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'some text' AS text")
+    moved = {r.doc_id for r in ngram_join._marked(docs, docs.where("doc_id % 100 = 0")).collect()}
+    assert set(range(0, 20_000, 100)) <= moved and len(moved) < 220
+
+
 def test_repeated_passages_are_cut_to_the_byte(docs, rows, none):
     got, seen = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs).collect()}, set()
     for i, text in rows:
