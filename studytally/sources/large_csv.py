@@ -8,6 +8,7 @@ into records alone. Only records that cross the edge of a block are put together
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,10 +25,16 @@ WHOLE, END, START = 0, 1, 2
 PIECES = "file string, block long, kind int, text string"
 
 
+def _whole_size(spark: SparkSession) -> int:
+    """Files of up to so many bytes are one block each: Spark cuts no file into blocks smaller than this."""
+    sizes = (re.match(r"(\d+)([kmgtp]?)", spark.conf.get(f"spark.sql.files.{name}").lower()) for name in ("maxPartitionBytes", "openCostInBytes"))
+    return min(int(size[1]) * 1024 ** " kmgtp".index(size[2] or " ") for size in sizes)
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of all files with the ``file`` and the start of the ``block`` that one task reads."""
+    """Lines of all files with the ``file``, its ``size`` and the start of the ``block`` that one task reads."""
     text = spark.read.schema("text string").option("lineSep", "\n").text(path)
-    return text.select("text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
+    return text.select("text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"), F.col("_metadata.file_block_start").alias("block"))
 
 
 def block_starts(lines: DataFrame) -> DataFrame:
@@ -74,17 +81,18 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``file`` and ``record``: the text of every record below ``path``, without headers and blank lines.
 
     The first line of a file is its header. Records end in LF or CRLF; a field with a quote or a line break is quoted as a whole.
-    The files are read once to count quotes and once for their records. The blocks at whose edges a record is
-    open go through Python a second time. Nothing but a row per block and the records cut by an edge is shuffled.
+    Files are read once for their records, and those that may have several blocks once before to count quotes. The
+    blocks at whose edges a record is open go through Python a second time. Nothing but a row per block and the records cut by an edge is shuffled.
     """
     lines = _lines(spark, path)
-    starts = block_starts(lines)
+    large = lines.where(F.col("size") > _whole_size(spark))
+    starts = block_starts(large)
     inside = F.broadcast(starts.where("inside").select("file", "block", "inside"))
     marked = lines.join(inside, ["file", "block"], "left").select("text", "file", "block", F.coalesce("inside", F.lit(False)).alias("inside"))
     whole = marked.mapInArrow(_pieces, PIECES).where(F.col("kind") == WHOLE).select("file", F.col("text").alias("record"))
 
     edges = F.broadcast(starts.where("inside OR open").select("file", "block", "inside"))
-    cut = lines.join(edges, ["file", "block"]).select("text", "file", "block", "inside").mapInArrow(_pieces, PIECES).where(F.col("kind") != WHOLE)
+    cut = large.join(edges, ["file", "block"]).select("text", "file", "block", "inside").mapInArrow(_pieces, PIECES).where(F.col("kind") != WHOLE)
     # A record is its start and all ends up to the next start.
     place = Window.partitionBy("file").orderBy("block", "kind")
     parts = cut.withColumn("nth", F.count_if(F.col("kind") == START).over(place))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from studytally.sources.csv_log import read_log_csv, write_log_csv
-from studytally.sources.large_csv import _lines, block_starts, read_large_log_csv, read_records
+from studytally.sources.large_csv import _lines, _whole_size, block_starts, read_large_log_csv, read_records
 
 HEADER = "date;activity;time;tag;comment"
 
@@ -56,6 +56,17 @@ def test_stored_log_in_one_file(spark, small_blocks, odd, scratch):
     assert Counter(map(tuple, read_large_log_csv(spark, f"{scratch}/log").collect())) == wanted
 
 
+def test_quotes_are_counted_only_in_files_of_several_blocks(spark, small_blocks, tmp_path):
+    (tmp_path / "small.csv").write_text(_file(1, "\n", 3))
+    (tmp_path / "large.csv").write_text(_file(2, "\n", 400))
+    small_blocks("4k")
+    assert _whole_size(spark) == 4096
+    large = _lines(spark, str(tmp_path)).where(f"size > {_whole_size(spark)}")
+    assert {r.file.rsplit("/", 1)[1] for r in block_starts(large).collect()} == {"large.csv"}
+    small_blocks("128m")
+    assert _lines(spark, str(tmp_path)).where(f"size > {_whole_size(spark)}").rdd.getNumPartitions() == 0
+
+
 def test_files_without_records(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER)
     (tmp_path / "b.csv").write_text("")
