@@ -43,7 +43,7 @@ def _markers(spark: SparkSession, path: str, but: int | None = None) -> DataFram
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Check one batch of uploads and apply it to the status, import and marker tables."""
     spark = batch.sparkSession
-    records, status = uploads.check_uploads(batch)
+    _, status = uploads.check_uploads(batch)
     status.write.mode("overwrite").parquet(f"{root}/status/batch_id={batch_id}")
     status = spark.read.parquet(f"{root}/status/batch_id={batch_id}")
     newest = (
@@ -57,10 +57,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     chosen = newer.select("user_id", F.col("_new.uploaded_at").alias("uploaded_at"), F.col("_new.upload_id").alias("upload_id"))
     chosen.write.mode("overwrite").parquet(f"{root}/chosen/batch_id={batch_id}")
     chosen = spark.read.parquet(f"{root}/chosen/batch_id={batch_id}")
-    rows = records.join(chosen.select("upload_id"), "upload_id").select(
-        "upload_id", "row_no", "user_id", "ts", "activity", "minutes", "tag", "comment"
-    )
-    uploads.write_import(rows, f"{root}/imported")
+    uploads.write_import(uploads.chosen_rows(batch, chosen), f"{root}/imported")
     chosen.write.mode("overwrite").parquet(f"{root}/markers/batch_id={batch_id}")
 
 

@@ -87,6 +87,13 @@ def test_import_twice_leaves_same_table(spark, sf001, scratch):
     assert first == again
 
 
+def test_chosen_uploads_are_parsed_by_all_tasks(spark):
+    table = _uploads(spark, [(k, f"{HEADER}\n2024-01-01;cards;{k};none;\n") for k in range(40)]).coalesce(1)
+    rows = uploads.chosen_rows(table, table.where("upload_id > 10"))
+    assert {(r.upload_id, r.user_id, r.minutes) for r in rows.collect()} == {(k + 1, k, k) for k in range(10, 40)}
+    assert sum(n > 0 for n in rows.rdd.glom().map(len).collect()) > 4
+
+
 def test_csv_round_trip_keeps_odd_text(spark, scratch):
     # Made-up entries with quotes, separators, line breaks and edge spaces.
     rows = [
